@@ -89,3 +89,49 @@ def compare_model_versions(spark: SparkSession, base: str) -> DataFrame:
     return V.compare_model_versions(
         table(spark, base, "model_scores"), _entries(spark, base), OLD_MODEL_VERSION, CURRENT_MODEL_VERSION
     )
+
+
+def _probs(spark: SparkSession, base: str, threshold: float = 0.3, inclusive: bool = True) -> DataFrame:
+    from thoraxkit.operators import predictions as PD
+
+    return PD.threshold_scores(V.current_scores(table(spark, base, "model_scores")), threshold, inclusive)
+
+
+def threshold_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Probabilities and 0/1 predictions at 0.3 (inclusive) for the current model."""
+    return _probs(spark, base)
+
+
+def decode_predictions(spark: SparkSession, base: str) -> DataFrame:
+    """Predicted label names per image, or 'No Findings'."""
+    from thoraxkit.operators import predictions as PD
+
+    return PD.decode_predictions(_probs(spark, base))
+
+
+def label_probabilities(spark: SparkSession, base: str) -> DataFrame:
+    """Label-to-probability map of the labels at or above 0.3."""
+    from thoraxkit.operators import predictions as PD
+
+    return PD.label_probabilities(_probs(spark, base))
+
+
+def top_k_labels(spark: SparkSession, base: str) -> DataFrame:
+    """Three likeliest labels per image with catalog names and descriptions."""
+    from thoraxkit.operators import predictions as PD
+
+    return PD.top_k_labels(_probs(spark, base), table(spark, base, "disease_catalog"))
+
+
+def top_k_kept_labels(spark: SparkSession, base: str) -> DataFrame:
+    """Up to three labels per image among those at or above 0.3."""
+    from thoraxkit.operators import predictions as PD
+
+    return PD.top_k_kept_labels(_probs(spark, base))
+
+
+def describe_predictions(spark: SparkSession, base: str) -> DataFrame:
+    """Catalog details for every predicted label of every image."""
+    from thoraxkit.operators import predictions as PD
+
+    return PD.describe_predictions(_probs(spark, base), table(spark, base, "disease_catalog"))
