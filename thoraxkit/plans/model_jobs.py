@@ -17,8 +17,8 @@ from thoraxkit.session import job_dir
 from thoraxkit.sources.tables import table
 
 # Defaults for a single training run over embeddings: full passes with Adam.
-TRAIN_EPOCHS = 40
-TRAIN_LEARNING_RATE = 0.05
+TRAIN_EPOCHS = 25
+TRAIN_LEARNING_RATE = 0.1
 TRAIN_BATCH = 1 << 30
 
 
