@@ -43,19 +43,19 @@ def with_position(
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     n_b = buckets or default_buckets(df)
     lead = order_cols[0].cast("double")
-    bounds = df.agg(F.min(lead).alias("_lo"), F.max(lead).alias("_hi"))
-    span = F.col("_hi") - F.col("_lo") + F.lit(1.0)
-    bucket = F.least(F.floor((lead - F.col("_lo")) / span * F.lit(float(n_b))), F.lit(n_b - 1)).cast("int")
-    tagged = df.join(F.broadcast(bounds), how="cross").withColumn("_b", bucket).drop("_lo", "_hi")
+    bounds = df.agg(F.min(lead).alias("_rk_lo"), F.max(lead).alias("_rk_hi"))
+    span = F.col("_rk_hi") - F.col("_rk_lo") + F.lit(1.0)
+    bucket = F.least(F.floor((lead - F.col("_rk_lo")) / span * F.lit(float(n_b))), F.lit(n_b - 1)).cast("int")
+    tagged = df.join(F.broadcast(bounds), how="cross").withColumn("_rk_b", bucket).drop("_rk_lo", "_rk_hi")
 
-    counts = tagged.groupBy("_b").agg(F.count(F.lit(1)).alias("_c"))
+    counts = tagged.groupBy("_rk_b").agg(F.count(F.lit(1)).alias("_rk_c"))
     # The offsets table has at most ``n_b`` rows, so one task prefix-sums it.
-    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy("_rk_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        "_b",
-        F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"),
-        F.sum("_c").over(Window.partitionBy(F.lit(0))).alias(total),
+        "_rk_b",
+        F.coalesce(F.sum("_rk_c").over(before), F.lit(0)).alias("_rk_off"),
+        F.sum("_rk_c").over(Window.partitionBy(F.lit(0))).alias(total),
     )
-    placed = tagged.join(F.broadcast(offsets), "_b")
-    within = Window.partitionBy("_b").orderBy(*order_cols)
-    return placed.withColumn(pos, (F.col("_off") + F.row_number().over(within)).cast("long")).drop("_b", "_off")
+    placed = tagged.join(F.broadcast(offsets), "_rk_b")
+    within = Window.partitionBy("_rk_b").orderBy(*order_cols)
+    return placed.withColumn(pos, (F.col("_rk_off") + F.row_number().over(within)).cast("long")).drop("_rk_b", "_rk_off")
