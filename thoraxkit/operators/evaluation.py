@@ -55,27 +55,38 @@ def bce_row_sum(logits: str = "logits", labels: str = "label_vec") -> Column:
     return F.aggregate(cells, F.lit(0.0), lambda acc, v: acc + v)
 
 
-def label_counts(rows: DataFrame, keys: Sequence[str] = (), y: str = "label_vec", p: str = "pred") -> DataFrame:
+def label_counts(
+    rows: DataFrame, keys: Sequence[str] = (), y: str = "label_vec", p: str = "pred", logits: str | None = None
+) -> DataFrame:
     """Per group and label position: n rows, true ones, predicted ones, true positives.
 
     One ``posexplode`` of the zipped vectors feeds a grouped count with
     map-side partial aggregation, so the shuffle carries at most
-    groups x labels rows per task whatever the row count.
+    groups x labels rows per task whatever the row count. With ``logits``
+    the same pass also sums each cell's binary cross-entropy as ``bce``.
     """
-    cells = rows.select(*keys, F.posexplode(F.arrays_zip(F.col(y).alias("y"), F.col(p).alias("p"))).alias("label_id", "c"))
+    parts = [F.col(y).alias("y"), F.col(p).alias("p")]
+    if logits:
+        parts.append(F.col(logits).alias("z"))
+    cells = rows.select(*keys, F.posexplode(F.arrays_zip(*parts)).alias("label_id", "c"))
     yi = F.col("c.y").cast("long")
     pi = F.col("c.p").cast("long")
-    return cells.groupBy(*keys, "label_id").agg(
+    aggs = [
         F.count(F.lit(1)).alias("n"),
         F.sum(yi).alias("pos"),
         F.sum(pi).alias("pp"),
         F.sum(yi * pi).alias("tp"),
-    )
+    ]
+    if logits:
+        z = F.col("c.z")
+        aggs.append(F.sum(F.greatest(z, F.lit(0.0)) - z * yi + F.log1p(F.exp(-F.abs(z)))).alias("bce"))
+    return cells.groupBy(*keys, "label_id").agg(*aggs)
 
 
 def label_stats(counts: DataFrame, keys: Sequence[str] = (), vocab: Sequence[str] = LABELS) -> DataFrame:
     """Confusion counts and ratios per label from ``label_counts`` (0/0 counts as 0)."""
     names = F.element_at(C.vocab_array(vocab), F.col("label_id") + 1)
+    loss = ["bce"] if "bce" in counts.columns else []
     tp = F.col("tp")
     fp = F.col("pp") - F.col("tp")
     fn = F.col("pos") - F.col("tp")
@@ -92,6 +103,7 @@ def label_stats(counts: DataFrame, keys: Sequence[str] = (), vocab: Sequence[str
         C.safe_ratio(tp, tp + fp).alias("precision"),
         C.safe_ratio(tp, tp + fn).alias("recall"),
         C.safe_ratio(2 * tp, 2 * tp + fp + fn).alias("f1"),
+        *loss,
     )
 
 
@@ -120,16 +132,20 @@ def per_label_metrics(rows: DataFrame, vocab: Sequence[str] = LABELS) -> DataFra
 
 
 def _global(rows: DataFrame, n_labels: int) -> DataFrame:
-    """One-row summary even for empty input: n, matching cells, macro means, loss sum."""
-    stats = label_stats(label_counts(rows))
-    per_label = stats.agg(
+    """One-row summary even for empty input: n, matching cells, macro means, loss sum.
+
+    Everything comes from one pass of per-label counts, so the scored rows
+    are read once.
+    """
+    stats = label_stats(label_counts(rows, logits="logits"))
+    return stats.agg(
+        F.coalesce(F.max("n"), F.lit(0)).alias("n"),
         F.sum("precision").alias("p_sum"),
         F.sum("recall").alias("r_sum"),
         F.sum("f1").alias("f_sum"),
         F.sum(F.col("tp") + F.col("tn")).alias("matching"),
+        F.sum("bce").alias("bce_sum"),
     )
-    totals = rows.agg(F.count(F.lit(1)).alias("n"), F.sum(bce_row_sum()).alias("bce_sum"))
-    return attach_scalars(totals, per_label)
 
 
 def cell_accuracy(rows: DataFrame, n_labels: int = len(LABELS)) -> DataFrame:
@@ -182,38 +198,57 @@ def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
 def slice_rows(
     model_scores: DataFrame, entries: DataFrame, threshold: float = 0.5, inclusive: bool = False
 ) -> DataFrame:
-    """Scored rows with gender M/F, integer age 0..100 and an age group.
-
-    The age z-score uses the mean and population deviation of exactly these
-    rows (a deviation of 0 scales by 1).
-    """
+    """Scored rows with gender M/F and an integer age in 0..100."""
     rows = evaluation_rows(model_scores, entries, threshold, inclusive, ["patient_gender", "patient_age"])
-    rows = rows.select(
+    return rows.select(
         "image_index",
         "label_vec",
         "pred",
         C.norm_gender("patient_gender").alias("gender"),
         C.int_or_null("patient_age").alias("age"),
     ).where(F.col("gender").isNotNull() & F.col("age").between(0, 100))
-    stats = rows.agg(F.avg("age").alias("_mean"), F.stddev_pop("age").alias("_std"))
-    rows = attach_scalars(rows, stats)
-    std = F.when((F.col("_std") == 0) | F.col("_std").isNull(), F.lit(1.0)).otherwise(F.col("_std"))
-    z = (F.col("age") - F.col("_mean")) / std
-    return rows.withColumn("age_z", z).withColumn("age_group", C.age_group("age_z")).drop("_mean", "_std")
 
 
-def slice_metrics(rows: DataFrame, n_labels: int = len(LABELS)) -> DataFrame:
-    """Macro metrics and cell accuracy per observed (gender, age_group); values not doubled."""
+def slice_counts(rows: DataFrame) -> DataFrame:
+    """Per-label counts per (gender, age_group) from ``slice_rows`` in one pass.
+
+    The rows are counted per (gender, age, label); ages are integers in
+    0..100, so that table has at most 2 x 101 x labels rows however many
+    studies there are. The age mean and population deviation (0 scales by
+    1) of the rows, the z-score, the age group and the slice totals are all
+    computed from it.
+    """
+    fine = label_counts(rows, ["gender", "age"])
+    per_age = fine.groupBy("gender", "age").agg(F.max("n").alias("_k"))
+    moments = per_age.agg(
+        F.sum("_k").alias("_n"),
+        F.sum(F.col("_k") * F.col("age")).alias("_s1"),
+        F.sum(F.col("_k") * F.col("age") * F.col("age")).alias("_s2"),
+    )
+    mean = F.col("_s1") / F.col("_n")
+    var = F.col("_s2") / F.col("_n") - mean * mean
+    std = F.sqrt(F.greatest(var, F.lit(0.0)))
+    scale = moments.select(mean.alias("_mean"), F.when(std == 0, F.lit(1.0)).otherwise(std).alias("_std"))
+    z = (F.col("age") - F.col("_mean")) / F.col("_std")
+    grouped = attach_scalars(fine, scale).withColumn("age_group", C.age_group(z))
+    return grouped.groupBy("gender", "age_group", "label_id").agg(
+        F.sum("n").alias("n"), F.sum("pos").alias("pos"), F.sum("pp").alias("pp"), F.sum("tp").alias("tp")
+    )
+
+
+def slice_metrics(counts: DataFrame, n_labels: int = len(LABELS)) -> DataFrame:
+    """Macro metrics and cell accuracy per observed (gender, age_group) from ``slice_counts``."""
     keys = ["gender", "age_group"]
-    stats = label_stats(label_counts(rows, keys), keys)
+    stats = label_stats(counts, keys)
     return macro_from_stats(stats, keys, n_labels).select(
         "gender", "age_group", "n", "precision", "recall", "f1", "accuracy"
     )
 
 
-def slice_label_recall(rows: DataFrame, vocab: Sequence[str] = LABELS) -> DataFrame:
+def slice_label_recall(counts: DataFrame, vocab: Sequence[str] = LABELS) -> DataFrame:
+    """Recall per label within each slice, from ``slice_counts``."""
     keys = ["gender", "age_group"]
-    out = label_stats(label_counts(rows, keys), keys, vocab)
+    out = label_stats(counts, keys, vocab)
     recall = F.when(F.col("positives") == 0, F.lit(None)).otherwise(F.col("tp") / F.col("positives"))
     return out.select("gender", "age_group", "label", "positives", "tp", recall.alias("recall"))
 

@@ -26,7 +26,7 @@ def _rows(spark: SparkSession, base: str, threshold: float = 0.3, inclusive: boo
 
 
 def _slices(spark: SparkSession, base: str) -> DataFrame:
-    return V.slice_rows(table(spark, base, "model_scores"), _entries(spark, base), 0.5, False)
+    return V.slice_counts(V.slice_rows(table(spark, base, "model_scores"), _entries(spark, base), 0.5, False))
 
 
 def cell_accuracy(spark: SparkSession, base: str) -> DataFrame:

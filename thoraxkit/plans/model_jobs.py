@@ -28,9 +28,25 @@ def _labelled_rows(spark: SparkSession, base: str) -> DataFrame:
     return latest_embeddings(spark, base).join(ent.select("image_index", "label_vec", "age", "gender", "line_id"), "image_index")
 
 
-def _features(rows: DataFrame, split: DataFrame):
-    """Fit the scaler and categories on train, then assemble features for every row."""
-    j = rows.join(split, "image_index")
+def split_once(rows: DataFrame, splitter) -> DataFrame:
+    """Split the labelled rows and keep the result cached.
+
+    The split ranks the rows (a few passes over them) and the fitting and
+    feature steps read the split rows again, so both are persisted instead
+    of re-running the embedding, manifest and metadata joins for each pass.
+    """
+    rows = rows.persist()
+    j = splitter(rows).persist()
+    j.count()
+    rows.unpersist()
+    return j
+
+
+def _features(j: DataFrame):
+    """Fit the scaler and categories on train, then assemble features for every row.
+
+    ``j`` holds the labelled rows with their ``split``.
+    """
     train = j.where(F.col("split") == "train")
     scaler = FE.fit_scaler(train)
     cats = FE.fit_categories(train.where(F.col("gender").isNotNull()))
@@ -47,10 +63,11 @@ def _dim(cats) -> int:
 
 
 def _train_single(spark: SparkSession, base: str):
-    rows = _labelled_rows(spark, base)
-    split = S.holdout_split(rows.select("image_index"))
-    feats, mean, std, cats = _features(rows, split)
+    j = split_once(_labelled_rows(spark, base), S.holdout_split)
+    feats, mean, std, cats = _features(j)
     data = TR.prepare(feats)
+    data.count()
+    j.unpersist()
     trial = TR.Trial(0, TRAIN_EPOCHS, TRAIN_BATCH, TRAIN_LEARNING_RATE)
     state = TR.train_trials(data, [trial], _dim(cats))[0]
     return data, state, mean, std, cats
@@ -71,10 +88,12 @@ def train_multilabel(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _tuning_data(spark: SparkSession, base: str):
-    rows = _labelled_rows(spark, base)
-    split = S.random_split(rows.select("image_index"))
-    feats, mean, std, cats = _features(rows, split)
-    return TR.prepare(feats), mean, std, cats
+    j = split_once(_labelled_rows(spark, base), S.random_split)
+    feats, mean, std, cats = _features(j)
+    data = TR.prepare(feats)
+    data.count()
+    j.unpersist()
+    return data, mean, std, cats
 
 
 def _tune(spark: SparkSession, base: str, trials, run_id: str) -> DataFrame:
@@ -146,9 +165,11 @@ def retrain_model(spark: SparkSession, base: str) -> DataFrame:
     )
     newest = merge_by_priority_column(lines, "image_index", "source_file", "line_id").select("image_index")
     rows = _labelled_rows(spark, base).join(newest, "image_index", "left_semi")
-    split = S.random_split(rows.select("image_index"), fractions=(0.8,), names=("train", "val"))
-    feats, _, _, _ = _features(rows, split)
+    j = split_once(rows, lambda r: S.random_split(r, fractions=(0.8,), names=("train", "val")))
+    feats, _, _, _ = _features(j)
     more = TR.prepare(feats)
+    more.count()
+    j.unpersist()
     trial = TR.Trial(1, 10, TRAIN_BATCH, TRAIN_LEARNING_RATE / 5)
     w0 = state.w if state.w.shape[1] == _dim(cats) else np.zeros((len(LABELS), _dim(cats)))
     new = TR.train_trials(more, [trial], _dim(cats), init=(w0, state.b))[0]
