@@ -18,12 +18,13 @@ JOBS = {
     "ordered_split": metadata_jobs.ordered_split,
     "split_summary": metadata_jobs.split_summary,
     "storage_usage": store_jobs.storage_usage,
+    "list_objects": store_jobs.list_objects,
     "latest_scores": evaluation_jobs.latest_scores,
     "best_trial": model_jobs.best_trial,
 }
 JOBS.update({name: getattr(evaluation_jobs, name) for name in (
     "cell_accuracy", "per_label_metrics", "macro_metrics", "bce_loss", "evaluate_model", "slice_metrics",
-    "threshold_scores", "decode_predictions",
+    "threshold_scores", "decode_predictions", "label_auc", "threshold_sweep",
 ) if name in reference.available()})
 
 

@@ -135,3 +135,17 @@ def describe_predictions(spark: SparkSession, base: str) -> DataFrame:
     from thoraxkit.operators import predictions as PD
 
     return PD.describe_predictions(_probs(spark, base), table(spark, base, "disease_catalog"))
+
+
+def label_auc(spark: SparkSession, base: str) -> DataFrame:
+    """Exact ROC AUC per label of the current model over all scored studies."""
+    from thoraxkit.operators import curves
+
+    return curves.label_auc(_rows(spark, base))
+
+
+def threshold_sweep(spark: SparkSession, base: str) -> DataFrame:
+    """Per-label confusion counts, precision, recall and F1 at cut-offs 0.05 to 0.95."""
+    from thoraxkit.operators import curves
+
+    return curves.threshold_sweep(_rows(spark, base))

@@ -57,6 +57,19 @@ def storage_usage(spark: SparkSession, base: str) -> DataFrame:
     return agg.select("folder", "objects", "bytes", (F.col("bytes") / 1048576.0).alias("mib"))
 
 
+def list_objects(spark: SparkSession, base: str) -> DataFrame:
+    """Every stored object with its kind (image or manifest), hash folder and size.
+
+    Only listing columns are read; the image bytes stay in the scan.
+    """
+    images = _t(spark, base, "image_objects").select("path", F.lit("image").alias("kind"), "object_md5", "length")
+    mans = _t(spark, base, "manifest_objects").select(
+        "path", F.lit("manifest").alias("kind"), "object_md5", F.length(F.encode("body", "UTF-8")).cast("long").alias("length")
+    )
+    listed = images.unionByName(mans)
+    return listed.select("path", "kind", "object_md5", store.object_folder("path").alias("folder"), "length")
+
+
 def list_orphans(spark: SparkSession, base: str) -> DataFrame:
     """Stored objects listed by no manifest, and listed entries with no object."""
     entries = store.manifest_entries(_t(spark, base, "manifest_objects"))
