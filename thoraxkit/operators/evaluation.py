@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thoraxkit.functions import columns as C
@@ -219,18 +219,15 @@ def slice_counts(rows: DataFrame) -> DataFrame:
     computed from it.
     """
     fine = label_counts(rows, ["gender", "age"])
-    per_age = fine.groupBy("gender", "age").agg(F.max("n").alias("_k"))
-    moments = per_age.agg(
-        F.sum("_k").alias("_n"),
-        F.sum(F.col("_k") * F.col("age")).alias("_s1"),
-        F.sum(F.col("_k") * F.col("age") * F.col("age")).alias("_s2"),
-    )
-    mean = F.col("_s1") / F.col("_n")
-    var = F.col("_s2") / F.col("_n") - mean * mean
+    # The whole table is at most 2 x 101 x labels rows, so one task sums it.
+    everything = Window.partitionBy()
+    k = F.when(F.col("label_id") == 0, F.col("n")).otherwise(F.lit(0))
+    n_all = F.sum(k).over(everything)
+    mean = F.sum(k * F.col("age")).over(everything) / n_all
+    var = F.sum(k * F.col("age") * F.col("age")).over(everything) / n_all - mean * mean
     std = F.sqrt(F.greatest(var, F.lit(0.0)))
-    scale = moments.select(mean.alias("_mean"), F.when(std == 0, F.lit(1.0)).otherwise(std).alias("_std"))
-    z = (F.col("age") - F.col("_mean")) / F.col("_std")
-    grouped = attach_scalars(fine, scale).withColumn("age_group", C.age_group(z))
+    z = (F.col("age") - mean) / F.when(std == 0, F.lit(1.0)).otherwise(std)
+    grouped = fine.withColumn("age_group", C.age_group(z))
     return grouped.groupBy("gender", "age_group", "label_id").agg(
         F.sum("n").alias("n"), F.sum("pos").alias("pos"), F.sum("pp").alias("pp"), F.sum("tp").alias("tp")
     )
@@ -282,10 +279,15 @@ def bias_verdict(slices: DataFrame, max_gap: float = 0.1) -> DataFrame:
 
 
 def bias_audit(slices: DataFrame, max_gap: float = 0.1) -> DataFrame:
-    """Slice metrics with the verdict on every row and a flag on the best slices."""
-    stats = slices.agg(F.max("accuracy").alias("_hi"), F.min("accuracy").alias("_lo"))
-    out = attach_scalars(slices, stats)
-    return out.select(
+    """Slice metrics with the verdict on every row and a flag on the best slices.
+
+    ``slices`` has one row per (gender, age group), so a whole-table window
+    (one task) finds the best and worst accuracy without reading it twice.
+    """
+    everything = Window.partitionBy()
+    hi = F.max("accuracy").over(everything)
+    lo = F.min("accuracy").over(everything)
+    return slices.select(
         "gender",
         "age_group",
         "n",
@@ -293,8 +295,8 @@ def bias_audit(slices: DataFrame, max_gap: float = 0.1) -> DataFrame:
         "recall",
         "f1",
         "accuracy",
-        ((F.col("_hi") - F.col("_lo")) >= F.lit(max_gap)).alias("biased"),
-        (F.col("accuracy") == F.col("_hi")).alias("best"),
+        ((hi - lo) >= F.lit(max_gap)).alias("biased"),
+        (F.col("accuracy") == hi).alias("best"),
     )
 
 
