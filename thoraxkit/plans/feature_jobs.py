@@ -96,7 +96,8 @@ def preprocess_dataset(spark: SparkSession, base: str) -> DataFrame:
     split = S.holdout_split(ent.select("image_index"))
     enc, scaler, cats = encode_splits(ent, split)
     folder = job_dir(spark, "preprocess")
-    stats = scaler.join(cats.withColumnRenamed("column", "cat_column"), how="cross")
+    # One row per fitted column: age carries mean and deviation, gender its categories.
+    stats = scaler.select("column", "mean", "std").unionByName(cats.select("column", "categories"), allowMissingColumns=True)
     stats.write.mode("overwrite").parquet(f"{folder}/stats")
     out = enc.select("image_index", "split", "age_z", "gender_vec", "label_vec")
     return files.write_parquet(out, f"{folder}/features", "split")
