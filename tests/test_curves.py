@@ -20,7 +20,7 @@ def _rows(n: int, seed: int):
         z = [round(rng.gauss(0, 2), 1) for _ in VOCAB]
         y = [rng.random() < 0.4, 0, 1, rng.random() < 0.5]
         out.append((f"k{i}", [int(v) for v in y], z))
-    # Odd rows: an extreme logit and an exact zero.
+    # Odd rows: an extreme logit (probability rounds to 1.0) and an exact zero.
     out.append(("big", [1, 0, 1, 0], [40.0, -40.0, 0.0, 0.0]))
     return out
 
@@ -85,3 +85,22 @@ def test_threshold_sweep_matches_direct_counts(scored):
             r = got[(name, t)]
             assert (r["tp"], r["fp"], r["fn"], r["tn"]) == (tp, fp, fn, tn)
             assert r["precision"] == (tp / (tp + fp) if tp + fp else 0.0)
+
+
+def test_calibration_matches_direct_bins(scored):
+    rows, df = scored
+    got = {(r["label"], r["bin"]): r for r in curves.calibration(df, vocab=VOCAB).collect()}
+    for j, name in enumerate(VOCAB):
+        groups: dict[int, list[tuple[float, int]]] = {}
+        for _, y, z in rows:
+            p = 1.0 / (1.0 + math.exp(-z[j]))
+            groups.setdefault(min(math.floor(p * 10), 9), []).append((p, y[j]))
+        total = sum(len(v) for v in groups.values())
+        ece = sum(len(v) * abs(sum(p for p, _ in v) / len(v) - sum(t for _, t in v) / len(v)) for v in groups.values()) / total
+        assert {b for (lab, b) in got if lab == name} == set(groups)
+        for b, v in groups.items():
+            r = got[(name, b)]
+            assert r["n"] == len(v)
+            assert math.isclose(r["mean_prob"], sum(p for p, _ in v) / len(v), rel_tol=1e-9)
+            assert math.isclose(r["positive_rate"], sum(t for _, t in v) / len(v), rel_tol=1e-9, abs_tol=1e-12)
+            assert math.isclose(r["ece"], ece, rel_tol=1e-9)

@@ -24,7 +24,7 @@ JOBS = {
 }
 JOBS.update({name: getattr(evaluation_jobs, name) for name in (
     "cell_accuracy", "per_label_metrics", "macro_metrics", "bce_loss", "evaluate_model", "slice_metrics",
-    "threshold_scores", "decode_predictions", "label_auc", "threshold_sweep",
+    "threshold_scores", "decode_predictions", "label_auc", "threshold_sweep", "calibration_by_label",
 ) if name in reference.available()})
 
 

@@ -151,3 +151,43 @@ def threshold_sweep(
         C.safe_ratio(tp, tp + fn).alias("recall"),
         C.safe_ratio(2 * tp, 2 * tp + fp + fn).alias("f1"),
     )
+
+
+def calibration(
+    rows: DataFrame,
+    bins: int = 10,
+    y: str = "label_vec",
+    logits: str = "logits",
+    vocab: Sequence[str] = LABELS,
+) -> DataFrame:
+    """Reliability table per label: predicted probability against observed rate.
+
+    Probabilities fall into ``bins`` equal-width bins on [0, 1] (a
+    probability of exactly 1 joins the top bin). Per observed (label, bin):
+    cells, mean probability, positive rate and their absolute gap; ``ece``
+    is the label's expected calibration error, the cell-weighted mean gap
+    over its bins. One grouped pass gives at most labels x bins rows, and
+    the per-label sums run over those few rows.
+    """
+    prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("z")))
+    cells = _cells(rows, y, logits).select(
+        "label_id", "y", prob.alias("p")
+    ).withColumn("bin", F.least(F.floor(F.col("p") * F.lit(bins)), F.lit(bins - 1)).cast("int"))
+    per_bin = cells.groupBy("label_id", "bin").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("p").alias("mean_prob"), F.avg("y").alias("positive_rate")
+    )
+    gap = F.abs(F.col("mean_prob") - F.col("positive_rate"))
+    label_total = Window.partitionBy("label_id")
+    ece = F.sum(F.col("n") * gap).over(label_total) / F.sum("n").over(label_total)
+    names = F.element_at(C.vocab_array(vocab), F.col("label_id").cast("int") + 1)
+    return per_bin.select(
+        names.alias("label"),
+        "bin",
+        (F.col("bin") / F.lit(float(bins))).alias("lower"),
+        ((F.col("bin") + 1) / F.lit(float(bins))).alias("upper"),
+        "n",
+        "mean_prob",
+        "positive_rate",
+        gap.alias("gap"),
+        ece.alias("ece"),
+    )

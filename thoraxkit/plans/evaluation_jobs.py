@@ -149,3 +149,10 @@ def threshold_sweep(spark: SparkSession, base: str) -> DataFrame:
     from thoraxkit.operators import curves
 
     return curves.threshold_sweep(_rows(spark, base))
+
+
+def calibration_by_label(spark: SparkSession, base: str) -> DataFrame:
+    """Per label and probability decile: mean probability, positive rate and the label's calibration error."""
+    from thoraxkit.operators import curves
+
+    return curves.calibration(_rows(spark, base))
