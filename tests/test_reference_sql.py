@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import TABLES, duck_rows, rows_of
-from thoraxkit.plans import evaluation_jobs, metadata_jobs, model_jobs, store_jobs
+from thoraxkit.plans import evaluation_jobs, feature_jobs, metadata_jobs, model_jobs, store_jobs
 from thoraxkit.plans import sql as reference
 
 JOBS = {
@@ -19,6 +19,7 @@ JOBS = {
     "split_summary": metadata_jobs.split_summary,
     "storage_usage": store_jobs.storage_usage,
     "list_objects": store_jobs.list_objects,
+    "embedding_drift": feature_jobs.embedding_drift,
     "latest_scores": evaluation_jobs.latest_scores,
     "best_trial": model_jobs.best_trial,
 }

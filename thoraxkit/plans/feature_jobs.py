@@ -101,3 +101,10 @@ def preprocess_dataset(spark: SparkSession, base: str) -> DataFrame:
     stats.write.mode("overwrite").parquet(f"{folder}/stats")
     out = enc.select("image_index", "split", "age_z", "gender_vec", "label_vec")
     return files.write_parquet(out, f"{folder}/features", "split")
+
+
+def embedding_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Per extraction month and embedding dimension: mean, deviation and shift against the first month."""
+    from thoraxkit.operators import drift
+
+    return drift.embedding_drift(table(spark, base, "image_embeddings"))
