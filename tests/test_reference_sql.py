@@ -14,6 +14,7 @@ JOBS = {
     "cast_demographics": metadata_jobs.cast_demographics,
     "check_demographics": metadata_jobs.check_demographics,
     "patient_history": metadata_jobs.patient_history,
+    "patient_label_persistence": metadata_jobs.patient_label_persistence,
     "merge_datasets": metadata_jobs.merge_datasets,
     "ordered_split": metadata_jobs.ordered_split,
     "split_summary": metadata_jobs.split_summary,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from thoraxkit.functions import columns as C
 from thoraxkit.functions.vocab import LABELS
 from thoraxkit.operators.evaluation import attach_scalars
+from thoraxkit.operators.keys import latest_per_key
 
 
 def parse_labels(lines: DataFrame) -> DataFrame:
@@ -142,3 +143,49 @@ def check_class_balance(studies: DataFrame, vocab: Sequence[str] = LABELS, thres
         (F.col("studies") / F.col("_sum")).alias("share"),
         (F.col("_min") < F.lit(float(threshold)) * F.col("_sum")).alias("warn"),
     )
+
+
+def label_persistence(studies: DataFrame, vocab: Sequence[str] = LABELS) -> DataFrame:
+    """Per label, how findings carry over between a patient's consecutive follow-ups.
+
+    ``studies`` has patient_id, follow_up, line_id and finding_labels (one row
+    per image). A visit is (patient_id, follow_up) with a non-null label
+    string; if several images share a visit, the latest line stands for it.
+    Each visit is paired with the same patient's follow_up + 1 by an equi-join
+    on that composite key, so a patient with a large share of all studies
+    spreads over many keys instead of one task. Per label over all pairs:
+    ``carried`` (present at the first visit), ``persisted`` (present at both),
+    ``onset`` (absent, then present) and their rates.
+    """
+    names = C.known_names(C.parse_label_names("finding_labels"), vocab)
+    visits = latest_per_key(
+        studies.where(F.col("finding_labels").isNotNull()).select(
+            "patient_id", "follow_up", "line_id", C.multi_hot(names, vocab).alias("v")
+        ),
+        ["patient_id", "follow_up"],
+        "line_id",
+    ).select("patient_id", "follow_up", "v")
+    following = visits.select(
+        "patient_id", (F.col("follow_up") - 1).alias("follow_up"), F.col("v").alias("w")
+    )
+    pairs = visits.join(following, ["patient_id", "follow_up"])
+    cells = pairs.select(F.posexplode(F.arrays_zip(F.col("v").alias("a"), F.col("w").alias("b"))).alias("label_id", "c"))
+    a = F.col("c.a").cast("long")
+    b = F.col("c.b").cast("long")
+    counts = cells.groupBy("label_id").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.sum(a).alias("carried"),
+        F.sum(a * b).alias("persisted"),
+        F.sum((1 - a) * b).alias("onset"),
+    )
+    label = F.element_at(C.vocab_array(vocab), F.col("label_id") + 1)
+    absent = F.col("pairs") - F.col("carried")
+    return counts.select(
+        label.alias("label"),
+        "pairs",
+        "carried",
+        "persisted",
+        "onset",
+        F.when(F.col("carried") > 0, F.col("persisted") / F.col("carried")).alias("persistence"),
+        F.when(absent > 0, F.col("onset") / absent).alias("onset_rate"),
+    )

@@ -230,3 +230,8 @@ def log_malformed(findings: DataFrame, path: str) -> int:
     if n:
         log.warning("%d malformed manifest(s); details in %s", n, path)
     return n
+
+
+def patient_label_persistence(spark: SparkSession, base: str) -> DataFrame:
+    """Per label: consecutive follow-up pairs where a finding persists or newly appears."""
+    return L.label_persistence(_studies(spark, base))
