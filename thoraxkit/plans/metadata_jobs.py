@@ -19,7 +19,7 @@ from thoraxkit.operators import validation as VA
 from thoraxkit.operators.evaluation import attach_scalars
 from thoraxkit.operators.keys import merge_by_priority_column
 from thoraxkit.operators.upsert import read_entries, upsert_lines
-from thoraxkit.session import job_dir
+from thoraxkit.session import job_dir, materialize
 from thoraxkit.sources import files
 from thoraxkit.sources.tables import read_metadata as _read_metadata
 from thoraxkit.sources.tables import table
@@ -174,7 +174,8 @@ def split_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _expectations(spark: SparkSession, base: str) -> DataFrame:
-    split = _ordered_metadata(spark, base)
+    # Inference reads the train rows in several grouped passes.
+    split = materialize(_ordered_metadata(spark, base))
     train = split.where(F.col("split") == "train").drop("line_id", "split")
     return PR.infer_expectations(train)
 
@@ -208,8 +209,12 @@ def compare_profiles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def profile(spark: SparkSession, base: str) -> DataFrame:
-    """Column profile of the metadata per ordered split."""
-    split = _ordered_metadata(spark, base).drop("line_id")
+    """Column profile of the metadata per ordered split.
+
+    The split is computed once and checkpointed: the profile's statistics,
+    histograms and top values each read it.
+    """
+    split = materialize(_ordered_metadata(spark, base)).drop("line_id")
     return PR.profile(split)
 
 

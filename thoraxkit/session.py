@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "thoraxkit") -> SparkSession:
@@ -56,3 +56,18 @@ def job_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and continue from a reliable checkpoint of it.
+
+    For inputs that a job reads several times: the rows are cached while
+    the checkpoint is written into the shared checkpoint folder, so they are
+    computed once, and later reads plan against the checkpoint instead of
+    the lineage that produced them.
+    """
+    checkpoint_root(df.sparkSession)
+    staged = df.persist()
+    out = staged.checkpoint(eager=True)
+    staged.unpersist()
+    return out
