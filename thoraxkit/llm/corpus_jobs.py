@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thoraxkit.llm import line_dedup, mixing, shard_tree
+from thoraxkit.llm import line_dedup, mixing, near_duplicates, shard_tree
 from thoraxkit.sources.tables import table
 
 
@@ -35,3 +35,9 @@ def document_shards(spark: SparkSession, tables: str) -> DataFrame:
     return shard_tree.place(docs, tree, grown=shard_tree.with_new_shard(tree, 24)).select(
         "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard"
     )
+
+
+def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Group of near copies that every document belongs to, and the one that stays."""
+    docs = table(spark, tables, "documents").select("doc_id", "text")
+    return near_duplicates.near_duplicate_groups(docs)
