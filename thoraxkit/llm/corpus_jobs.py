@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thoraxkit.llm import line_dedup, mixing, near_duplicates, shard_tree
+from thoraxkit.llm import line_dedup, mixing, near_duplicates, shard_tree, vector_search
 from thoraxkit.sources.tables import table
 
 
@@ -41,3 +41,10 @@ def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Group of near copies that every document belongs to, and the one that stays."""
     docs = table(spark, tables, "documents").select("doc_id", "text")
     return near_duplicates.near_duplicate_groups(docs)
+
+
+def best_matching_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten best matches among all embeddings for every hundredth of them."""
+    whole = vector_search.whole_components(F.col("embedding")).alias("vector")
+    vectors = table(spark, tables, "embeddings").select("vec_id", whole)
+    return vector_search.top_matches(vectors, vectors.where(F.col("vec_id") % 100 == 0))
