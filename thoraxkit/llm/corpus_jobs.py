@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from thoraxkit.llm import line_dedup, mixing, near_duplicates, shard_tree, vector_search
+from thoraxkit.llm import fingerprints, line_dedup, mixing, near_duplicates, neighbours, shard_tree, vector_search
 from thoraxkit.sources.tables import table
 
 
@@ -48,3 +48,42 @@ def best_matching_vectors(spark: SparkSession, tables: str) -> DataFrame:
     whole = vector_search.whole_components(F.col("embedding")).alias("vector")
     vectors = table(spark, tables, "embeddings").select("vec_id", whole)
     return vector_search.top_matches(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
+    """Fingerprints of every document before and after an edit, and how alike they are.
+
+    The edit replaces the second half of a text by the start of the next document,
+    so the two versions share their first half.
+    """
+    docs = table(spark, tables, "documents").select(
+        F.col("doc_id").cast("long").alias("id"), F.coalesce("text", F.lit("")).alias("text")
+    )
+    order = Window.partitionBy("range").orderBy("guest", "id")
+    half = F.floor(F.col("n_chars") / 2).cast("int")
+    edited = (
+        neighbours.in_ranges(docs)
+        .withColumn("next_text", F.lead("text").over(order))
+        .withColumn("n_chars", F.char_length("text").cast("long"))
+        .withColumn(
+            "edited",
+            F.concat(
+                F.substring("text", F.lit(1), F.col("n_chars").cast("int") - half), F.substring("next_text", F.lit(1), half)
+            ),
+        )
+        .select("id", "range", "guest", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "text", "edited")
+    )
+    printed = fingerprints.with_fingerprints(edited, {"text": "fingerprint", "edited": "edited_fingerprint"})
+    return (
+        printed.withColumn("next_fingerprint", F.lead("fingerprint").over(order))
+        .where(~F.col("guest"))
+        .select(
+            F.col("id").alias("doc_id"),
+            "n_chars",
+            "edited_sha256",
+            "fingerprint",
+            "edited_fingerprint",
+            fingerprints.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+            fingerprints.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
+        )
+    )

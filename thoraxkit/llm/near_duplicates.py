@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, LongType, StructField, StructType
 
 from thoraxkit.llm.components import components
-from thoraxkit.llm.shingles import minima, mix, shingle_sets
+from thoraxkit.llm.hashing import minima, mix
+from thoraxkit.llm.shingles import shingle_sets
 from thoraxkit.session import checkpoint_root
 
 ROWS = 8
@@ -50,8 +51,8 @@ def _sketch(docs: DataFrame, width: int) -> DataFrame:
                 sizes.append(len(shingles))
                 sums = [shingles.sum(dtype=np.uint64), mix(shingles ^ np.uint64(len(shingles))).sum(dtype=np.uint64)]
                 keys.append(np.array(sums, dtype=np.uint64).tobytes())
-                least = minima(shingles, ROWS * BANDS) if len(shingles) else np.zeros(0, np.uint32)
-                signatures.append((least * np.uint32(0x9E3779B1) >> np.uint32(24)).astype(np.uint8).tobytes())
+                least = minima(shingles, ROWS * BANDS) if len(shingles) else np.zeros(0, np.uint8)
+                signatures.append(least.tobytes())
             columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(signatures, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "key", "signature"])
 

@@ -1,4 +1,4 @@
-"""Sets of word shingles and their MinHash signatures, for batches of texts.
+"""Sets of word shingles for batches of texts.
 
 Words are runs of characters other than space and 0x09 to 0x0D, with A-Z in
 lower case. In UTF-8 all of these are single bytes, so words are found and
@@ -8,32 +8,12 @@ hashed on the bytes of many texts at once.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
 
 import numpy as np
 
-CHUNK_BYTES = 1 << 20
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-
-
-@lru_cache(maxsize=8)
-def _random(seed: int, size: int, bits: int) -> np.ndarray:
-    return np.random.default_rng(seed).integers(0, 1 << bits, size, dtype=np.uint64)
-
-
-@lru_cache(maxsize=2)
-def _powers(base: int, size: int) -> np.ndarray:
-    steps = np.full(size, base, dtype=np.uint64)
-    steps[0] = 1
-    return np.multiply.accumulate(steps)
+from thoraxkit.llm.hashing import mix, random_integers, range_hashes
 
-
-def mix(values: np.ndarray) -> np.ndarray:
-    """Spread 64-bit values so that all their bits depend on all input bits."""
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
+CHUNK_BYTES = 1 << 20
 
 
 def _word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -43,11 +23,7 @@ def _word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     inside[1:-1] = (raw != 32) & ((raw < 9) | (raw > 13))
     edges = np.diff(inside)
     starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
-    size = max(CHUNK_BYTES * 2, 1 << (len(raw) + 1).bit_length())
-    sums = np.zeros(len(raw) + 1, dtype=np.uint64)
-    np.cumsum(_random(1, 256, 64)[raw] * _powers(int(_BASE), size)[: len(raw)], out=sums[1:])
-    # Dividing by the power at its start makes a word's hash the same everywhere.
-    return starts, mix((sums[ends] - sums[starts]) * _powers(int(_INVERSE), size)[starts])
+    return starts, range_hashes(random_integers(1, 256)[raw], starts, ends)
 
 
 def shingle_sets(texts: Sequence[str | None], width: int = 5) -> Iterator[np.ndarray]:
@@ -56,7 +32,7 @@ def shingle_sets(texts: Sequence[str | None], width: int = 5) -> Iterator[np.nda
     A text of fewer than ``width`` words has its whole sequence as the only
     shingle; one without words, or null, has none.
     """
-    factors = _random(2, width + 1, 64) | np.uint64(1)
+    factors = random_integers(2, width + 1) | np.uint64(1)
     at = 0
     while at < len(texts):
         chunk, size = [], 0
@@ -80,14 +56,3 @@ def shingle_sets(texts: Sequence[str | None], width: int = 5) -> Iterator[np.nda
                 yield mix(length + (words[first:last] * factors[: last - first]).sum(dtype=np.uint64))
             else:
                 yield np.zeros(0, dtype=np.uint64)
-
-
-def minima(shingles: np.ndarray, count: int) -> np.ndarray:
-    """The least value of ``count`` universal hash functions over a non-empty set."""
-    values = (shingles >> np.uint64(32)).astype(np.uint32)
-    factors = (_random(3, count, 32) | np.uint64(1)).astype(np.uint32)[:, None]
-    shifts = _random(4, count, 32).astype(np.uint32)[:, None]
-    least = np.full(count, 0xFFFFFFFF, dtype=np.uint32)
-    for at in range(0, len(values), 1024):
-        np.minimum(least, (values[None, at : at + 1024] * factors + shifts).min(axis=1), out=least)
-    return least
