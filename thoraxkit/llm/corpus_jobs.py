@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from thoraxkit.llm import fingerprints, line_dedup, mixing, near_duplicates, neighbours, shard_tree, vector_search
+from thoraxkit.llm import fingerprints, line_dedup, mixing, near_duplicates, neighbours, piece_sampling, shard_tree, vector_search
 from thoraxkit.sources.tables import table
 
 
@@ -87,3 +87,16 @@ def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
             fingerprints.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
         )
     )
+
+
+def sampled_pieces(spark: SparkSession, tables: str) -> DataFrame:
+    """A sampled segmentation of every document, and whether it spells the text again."""
+    docs = table(spark, tables, "documents").select("doc_id", "text")
+    vocabulary = piece_sampling.read_vocabulary()
+    encoded = piece_sampling.encode_sampled(docs, vocabulary)
+    return piece_sampling.decode_pieces(encoded, vocabulary).select(
+        "doc_id",
+        F.coalesce(F.size("pieces"), F.lit(0)).alias("n_pieces"),
+        "pieces",
+        F.col("text").eqNullSafe(F.col("decoded")).alias("lossless"),
+    )

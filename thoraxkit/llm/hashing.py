@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -30,13 +31,23 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The hash of ``values[start:end]`` for each range, the same wherever it stands."""
+def range_hasher(values: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function of starts and ends that hashes ``values[start:end]`` for each range.
+
+    Equal ranges have equal hashes wherever they stand, in this sequence or another.
+    The values should be random numbers: only then are the high bits random too.
+    """
     size = max(1 << 21, 1 << len(values).bit_length())
     sums = np.zeros(len(values) + 1, dtype=np.uint64)
     np.cumsum(values * _powers(_BASE, size)[: len(values)], out=sums[1:])
     # Dividing by the power at its start makes a range independent of its place.
-    return mix((sums[ends] - sums[starts]) * _powers(_INVERSE, size)[starts])
+    inverse = _powers(_INVERSE, size)
+    return lambda starts, ends: (sums[ends] - sums[starts]) * inverse[starts]
+
+
+def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of ``values[start:end]`` for each range, with well mixed bits."""
+    return mix(range_hasher(values)(starts, ends))
 
 
 def minima(values: np.ndarray, count: int) -> np.ndarray:
