@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from thoraxkit.llm import fingerprints, line_dedup, mixing, near_duplicates, neighbours, piece_sampling, shard_tree, vector_search
+from thoraxkit.llm import fingerprints, line_dedup, mixing, near_duplicates, neighbours, piece_sampling, quality, shard_tree, vector_search
 from thoraxkit.sources.tables import table
 
 
@@ -100,3 +100,16 @@ def sampled_pieces(spark: SparkSession, tables: str) -> DataFrame:
         "pieces",
         F.col("text").eqNullSafe(F.col("decoded")).alias("lossless"),
     )
+
+
+def good_labels(spark: SparkSession, tables: str) -> DataFrame:
+    """Labelled documents; a good one has quality and isn't toxic."""
+    good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
+    return table(spark, tables, "labels").select("doc_id", good.alias("good"))
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """The chance that each document is good, from its text, source and language."""
+    docs = table(spark, tables, "documents").select("doc_id", "source", "lang", "text")
+    evidence = quality.fit_evidence(docs, good_labels(spark, tables))
+    return quality.judge(docs, evidence).select("doc_id", *quality.RESULTS)
