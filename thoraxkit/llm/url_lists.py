@@ -26,7 +26,10 @@ def _host_and_path(url: Column) -> tuple[Column, Column]:
 
 
 def place(pattern: Column) -> Column:
-    """The place that a list entry names: a host with a slash, and a path if it has one."""
+    """The place that a list entry names: a host with a slash, and a path if it has one.
+
+    A path that ends in a slash covers all below it, and any other just that page.
+    """
     host, path = _host_and_path(pattern)
     return F.when(host != "", F.concat(host, F.lit("/"), path))
 
