@@ -37,6 +37,72 @@ def test_one_step_matches_numpy(spark):
     data.unpersist()
 
 
+def _rows(spark, n=300, d=4):
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(n, d))
+    y = (x @ rng.normal(size=(d, 15)) > 0).astype(int)
+    rows = [(f"r{i}", x[i].tolist(), y[i].tolist(), "val" if i % 5 == 0 else "train") for i in range(n)]
+    return spark.createDataFrame(rows, "image_index string, features array<double>, label_vec array<int>, split string")
+
+
+def test_batch_size_matters_and_partitioning_does_not(spark):
+    trials = [TR.Trial(0, 3, 16, 0.01), TR.Trial(1, 3, 64, 0.01), TR.Trial(2, 2, 16, 0.01)]
+    small, large, short = TR.train_trials(TR.prepare(_rows(spark).repartition(2)), trials, 4)
+    assert np.abs(small.w - large.w).max() > 0.01
+    assert (small.steps, large.steps, short.steps) == (45, 12, 30)
+    assert [len(s.history) for s in (small, large, short)] == [3, 3, 2]
+    assert small.history[-1][2] > 80
+    again = TR.train_trials(TR.prepare(_rows(spark).repartition(7)), trials[:1], 4)[0]
+    assert np.allclose(again.w, small.w, atol=1e-12) and again.history == small.history
+
+
+def test_shards_are_averaged_by_their_rows(spark, monkeypatch):
+    monkeypatch.setattr(TR, "SHARD_ROWS", 50)
+    data = TR.prepare(_rows(spark))
+    assert data.select("_shard").distinct().count() == 6
+    state = TR.train_trials(data, [TR.Trial(0, 10, 16, 0.02)], 4)[0]
+    assert state.history[-1][2] > 80
+
+
+def test_missing_age(spark):
+    """In training a missing age counts as the mean; in scoring it leaves no scores."""
+    rows = [("a", [1.0, 2.0, 3.0], 40, "M", [0] * 15, "train"), ("b", [1.0, 2.0, 3.0], None, "F", [1] * 15, "test")]
+    j = spark.createDataFrame(rows, "image_index string, embedding array<float>, age int, gender string, label_vec array<int>, split string")
+    fitted = model_jobs.fit_preprocessors(j)
+    data, width = model_jobs.training_input(j, fitted)
+    # Three embedding values, the age and the one gender seen in training.
+    assert width == 5
+    assert {r.image_index: r.features for r in data.collect()} == {"a": [1, 2, 3, 0, 1], "b": [1, 2, 3, 0, 0]}
+    scored = {r.image_index: r for r in TR.score(model_jobs.assemble_features(j, fitted), np.ones((15, 5)), np.zeros(15)).collect()}
+    assert scored["a"].pred == [1] * 15
+    assert (scored["b"].logits, scored["b"].probs, scored["b"].pred) == (None, None, None)
+
+
+def test_training_goes_on_from_the_best_model(spark, tmp_path):
+    root = str(tmp_path / "models")
+    rows = _rows(spark).select("image_index", F.col("features").alias("embedding"), "label_vec", F.lit(50).alias("age"), F.lit("M").alias("gender"))
+    for version, accuracy, scale in (("v1", 70.0, 1.0), ("v2", 90.0, 2.0), ("v3", 80.0, 3.0)):
+        state = TR.TrialState(TR.Trial(0, 1, 32, 1e-6), None, None, None, None, history=[(1, 0.5, accuracy)])
+        TR.save_model(spark, root, np.full((15, 6), scale), np.zeros(15), 47.0, 9.0, ["M"], version=version, state=state)
+    assert TR.best_version(spark, root) == ("v2", 32, 1e-6)
+    new = model_jobs.continue_training(spark, rows, root, epochs=1)
+    w, _, *fitted = TR.model_arrays(TR.load_models(spark, root), new)
+    # At this learning rate the weights stay next to those they came from.
+    assert np.allclose(w, 2.0, atol=1e-3) and fitted == [47.0, 9.0, ["M"]]
+    assert TR.load_models(spark, root).select("version").distinct().count() == 4
+
+
+def test_the_newest_file_corrects_labels(spark):
+    lines = [
+        (1, "2026_a.csv", "x.png ", "Mass", "M", "40", 7),
+        (2, "2026_b.csv", "x.png", "Hernia|Mass", "M", "41", 7),
+        (3, "2026_a.csv", "y.png", "Edema", "F", "50", 8),
+    ]
+    table = spark.createDataFrame(lines, "line_id long, source_file string, image_index string, finding_labels string, patient_gender string, patient_age string, patient_id long")
+    got = {r.image_index: (r.labels, r.age) for r in model_jobs.newest_entries(table).collect()}
+    assert got == {"x.png": (["Hernia", "Mass"], 41), "y.png": (["Edema"], 50)}
+
+
 def test_train_multilabel_quality_floor(spark, small):
     out = model_jobs.train_multilabel(spark, small)
     from thoraxkit.plans.store_jobs import entries_table

@@ -114,22 +114,19 @@ def patient_history(studies: DataFrame, vocab: Sequence[str] = LABELS) -> DataFr
     )
 
 
-def approx_patients_per_label(studies: DataFrame, vocab: Sequence[str] = LABELS, exact_below: int = 1000) -> DataFrame:
-    """Distinct patients per label: a HyperLogLog++ estimate (1% deviation), made
-    exact for labels whose estimate is small, so small counts are never off."""
+def approx_patients_per_label(studies: DataFrame, vocab: Sequence[str] = LABELS) -> DataFrame:
+    """Distinct patients per label, counted exactly.
+
+    Each task first reduces its studies to distinct (label, patient) pairs, so a
+    patient or label with most of the studies adds no more than one row per task.
+    """
     pairs = study_label_pairs(studies.select("image_index", "finding_labels", "patient_id"), vocab)
-    est = pairs.groupBy("label").agg(F.approx_count_distinct("patient_id", 0.01).alias("est"))
-    small = est.where(F.col("est") < int(exact_below * 1.2)).select("label")
-    exact = (
-        pairs.join(F.broadcast(small), "label", "left_semi")
-        .where(F.col("patient_id").isNotNull())
-        .select("label", "patient_id")
+    return (
+        pairs.select("label", "patient_id")
         .distinct()
         .groupBy("label")
-        .agg(F.count(F.lit(1)).alias("exact"))
+        .agg(F.count("patient_id").alias("patients"))
     )
-    out = est.join(exact, "label", "left")
-    return out.select("label", F.coalesce("exact", "est").cast("long").alias("patients"))
 
 
 def check_class_balance(studies: DataFrame, vocab: Sequence[str] = LABELS, threshold: float = 0.1) -> DataFrame:

@@ -74,8 +74,14 @@ def profile(df: DataFrame, split: str = "split", top_k: int = 5, buckets: int =
         .groupBy(split, "column", "b")
         .agg(F.count(F.lit(1)).alias("c"))
         .groupBy(split, "column")
-        .agg(F.array_sort(F.collect_list(F.struct("b", "c"))).alias("_h"))
-        .select(split, "column", F.transform("_h", lambda s: s["c"]).alias("histogram"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("b", "c"))).alias("_h"))
+        .select(
+            split,
+            "column",
+            F.transform(
+                F.sequence(F.lit(0), F.lit(buckets - 1)), lambda b: F.coalesce(F.try_element_at("_h", b), F.lit(0))
+            ).alias("histogram"),
+        )
     )
     values = long.where(F.col("value").isNotNull()).groupBy(split, "column", "value").agg(F.count(F.lit(1)).alias("c"))
     distinct = values.groupBy(split, "column").agg(F.count(F.lit(1)).alias("distinct"))

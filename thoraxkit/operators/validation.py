@@ -56,9 +56,8 @@ def check_label_vocabulary(lines: DataFrame, vocab: Sequence[str] = LABELS) -> D
 
 def label_format_ok(value: str = "value"):
     """True when text is a whole integer literal or a JSON list of integers."""
-    v = C.strip_ws(value)
-    as_list = F.from_json(v, "array<int>")
-    return v.rlike(r"^-?[0-9]+$") | (v.startswith("[") & as_list.isNotNull())
+    number = r"-?(0|[1-9][0-9]*)"
+    return C.strip_ws(value).rlike(rf"^-?[0-9]+$|^\[\s*({number}(\s*,\s*{number})*)?\s*\]$")
 
 
 def check_label_format(values: DataFrame, key: str = "image_index", value: str = "value") -> DataFrame:

@@ -209,12 +209,13 @@ def compare_profiles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def profile(spark: SparkSession, base: str) -> DataFrame:
-    """Column profile of the metadata per ordered split.
+    """Column profile of the metadata per ordered split; ages that aren't whole numbers count as missing.
 
     The split is computed once and checkpointed: the profile's statistics,
     histograms and top values each read it.
     """
-    split = materialize(_ordered_metadata(spark, base)).drop("line_id")
+    rows = _ordered_metadata(spark, base).drop("line_id").withColumn("patient_age", C.int_or_null("patient_age"))
+    split = materialize(rows)
     return PR.profile(split)
 
 

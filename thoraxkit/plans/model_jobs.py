@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-import numpy as np
+from datetime import datetime, timezone
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thoraxkit.functions.vocab import LABELS
+from thoraxkit.operators import entries as E
 from thoraxkit.operators import features as FE
 from thoraxkit.operators import splits as S
 from thoraxkit.operators import training as TR
@@ -16,16 +18,19 @@ from thoraxkit.plans.store_jobs import entries_table
 from thoraxkit.session import job_dir
 from thoraxkit.sources.tables import table
 
-# Defaults for a single training run over embeddings: full passes with Adam.
-TRAIN_EPOCHS = 25
-TRAIN_LEARNING_RATE = 0.1
-TRAIN_BATCH = 1 << 30
+TRAIN_EPOCHS = 20
+TRAIN_LEARNING_RATE = 0.02
+TRAIN_BATCH = 64
+
+
+def _with_embeddings(spark: SparkSession, base: str, entries: DataFrame) -> DataFrame:
+    """Latest embedding, labels and demographics of every entry that has labels."""
+    labelled = entries.where(F.col("label_vec").isNotNull()).select("image_index", "label_vec", "age", "gender", "line_id")
+    return latest_embeddings(spark, base).join(labelled, "image_index")
 
 
 def _labelled_rows(spark: SparkSession, base: str) -> DataFrame:
-    """Embedding, entries and patient source per image with a label vector."""
-    ent = entries_table(spark, base).where(F.col("label_vec").isNotNull())
-    return latest_embeddings(spark, base).join(ent.select("image_index", "label_vec", "age", "gender", "line_id"), "image_index")
+    return _with_embeddings(spark, base, entries_table(spark, base))
 
 
 def split_once(rows: DataFrame, splitter) -> DataFrame:
@@ -42,139 +47,161 @@ def split_once(rows: DataFrame, splitter) -> DataFrame:
     return j
 
 
-def _features(j: DataFrame):
-    """Fit the scaler and categories on train, then assemble features for every row.
+class Preprocessors(NamedTuple):
+    """What is fitted on train rows and saved with a model."""
 
-    ``j`` holds the labelled rows with their ``split``.
-    """
+    mean: float | None
+    std: float | None
+    categories: list[str]
+
+
+def fit_preprocessors(j: DataFrame) -> Preprocessors:
+    """Fit the scaler and categories on the train rows of a split."""
     train = j.where(F.col("split") == "train")
-    scaler = FE.fit_scaler(train)
-    cats = FE.fit_categories(train.where(F.col("gender").isNotNull()))
-    enc = FE.one_hot(FE.standardize(j, scaler), cats, null_unseen=False)
-    enc = enc.where(F.col("age_z").isNotNull())
-    feats = FE.assemble(enc).select("image_index", "features", "label_vec", "split")
-    sc = scaler.first()
-    cat_list = cats.first()["categories"]
-    return feats, (sc["mean"] if sc else None), (sc["std"] if sc else None), list(cat_list or [])
+    scaler = FE.fit_scaler(train).first()
+    return Preprocessors(scaler["mean"], scaler["std"], list(FE.fit_categories(train).first()["categories"]))
+
 
+def assemble_features(rows: DataFrame, fitted: Preprocessors) -> DataFrame:
+    """Add ``features`` with saved preprocessors; the age value is null for a null age."""
+    spark = rows.sparkSession
+    scaler = spark.createDataFrame([("age", fitted.mean, fitted.std)], "column string, mean double, std double")
+    cats = spark.createDataFrame([("gender", fitted.categories)], "column string, categories array<string>")
+    return FE.assemble(FE.one_hot(FE.standardize(rows, scaler), cats, null_unseen=False))
 
-def _dim(cats) -> int:
-    return 32 + 1 + len(cats)
+
+def training_input(j: DataFrame, fitted: Preprocessors) -> tuple[DataFrame, int]:
+    """Stored training rows and their number of features. A missing age counts as the mean age."""
+    filled = j.withColumn("age", F.coalesce(F.col("age").cast("double"), F.lit(fitted.mean), F.lit(0.0)))
+    feats = assemble_features(filled, fitted._replace(mean=fitted.mean or 0.0))
+    data = TR.prepare(feats.select("image_index", "features", "label_vec", "split"))
+    first = data.select(F.size("features").alias("n")).first()
+    return data, first["n"] if first else 0
 
 
 def _train_single(spark: SparkSession, base: str):
     j = split_once(_labelled_rows(spark, base), S.holdout_split)
-    feats, mean, std, cats = _features(j)
-    data = TR.prepare(feats)
-    data.count()
+    fitted = fit_preprocessors(j)
+    data, width = training_input(j, fitted)
     j.unpersist()
     trial = TR.Trial(0, TRAIN_EPOCHS, TRAIN_BATCH, TRAIN_LEARNING_RATE)
-    state = TR.train_trials(data, [trial], _dim(cats))[0]
-    return data, state, mean, std, cats
+    return data, TR.train_trials(data, [trial], width)[0], fitted
 
 
-def train_multilabel(spark: SparkSession, base: str) -> DataFrame:
-    """Train on the holdout train split and score the test split; the model and
-    its per-epoch history are written."""
-    data, state, mean, std, cats = _train_single(spark, base)
-    root = job_dir(spark, "models")
-    TR.save_model(spark, f"{root}/registry", state.w, state.b, mean, std, cats)
-    TR.history_frame(spark, "train_multilabel", [state]).write.mode("overwrite").parquet(f"{root}/history/run_id=train_multilabel")
-    test = data.where(F.col("split") == "test")
-    scored = TR.score(test, state.w, state.b)
-    out = scored.select("image_index", "probs")
-    data.unpersist()
-    return out
+def _append_history(spark: SparkSession, root: str, name: str, states) -> None:
+    """Add the epochs of this run to the history under ``root``; earlier runs stay."""
+    run_id = f"{name}_{datetime.now(timezone.utc):%Y%m%d_%H%M%S_%f}"
+    TR.history_frame(spark, run_id, states).write.mode("append").partitionBy("run_id").parquet(f"{root}/history")
 
 
-def _tuning_data(spark: SparkSession, base: str):
-    j = split_once(_labelled_rows(spark, base), S.random_split)
-    feats, mean, std, cats = _features(j)
-    data = TR.prepare(feats)
-    data.count()
-    j.unpersist()
-    return data, mean, std, cats
+def train_multilabel(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Train on the holdout train split and score the test split.
+
+    The model and its epochs are added to those under ``output``, by default a new
+    folder in the shared one.
+    """
+    data, state, fitted = _train_single(spark, base)
+    root = output or job_dir(spark, "models")
+    TR.save_model(spark, f"{root}/registry", state.w, state.b, *fitted, state=state)
+    _append_history(spark, root, "train_multilabel", [state])
+    return TR.score(data.where(F.col("split") == "test"), state.w, state.b).select("image_index", "probs")
 
 
-def _tune(spark: SparkSession, base: str, trials, run_id: str) -> DataFrame:
-    data, mean, std, cats = _tuning_data(spark, base)
-    states = TR.train_trials(data, trials, _dim(cats))
-    root = job_dir(spark, "tuning")
-    TR.history_frame(spark, run_id, states).write.mode("overwrite").parquet(f"{root}/history/run_id={run_id}")
+def _tune(spark: SparkSession, base: str, trials, name: str, output: str | None) -> DataFrame:
+    j = split_once(_labelled_rows(spark, base), S.random_split)
+    fitted = fit_preprocessors(j)
+    data, width = training_input(j, fitted)
+    j.unpersist()
+    states = TR.train_trials(data, trials, width)
+    root = output or job_dir(spark, "tuning")
+    _append_history(spark, root, name, states)
     best = TR.best_state(states)
     spark.createDataFrame(
         [(best.trial.trial_id, best.trial.epochs, best.trial.batch_size, best.trial.learning_rate, best.trial.hidden_units)],
         "trial_id int, epochs int, batch_size int, learning_rate double, hidden_units int",
     ).write.mode("overwrite").json(f"{root}/best_params")
     refit_data = data.withColumn("split", F.when(F.col("split") == "val", "train").otherwise(F.col("split")))
-    final = TR.train_trials(refit_data, [best.trial], _dim(cats))[0]
-    TR.save_model(spark, f"{root}/registry", final.w, final.b, mean, std, cats)
+    final = TR.train_trials(refit_data, [best.trial], width)[0]
+    TR.save_model(spark, f"{root}/registry", final.w, final.b, *fitted, state=final)
     out = TR.trials_frame(spark, states)
     data.unpersist()
     return out
 
 
-def grid_search(spark: SparkSession, base: str) -> DataFrame:
+def grid_search(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """All 36 combinations of the parameter grid, trained in shared scans; best refitted."""
-    return _tune(spark, base, TR.grid(), "grid_search")
+    return _tune(spark, base, TR.grid(), "grid_search", output)
 
 
-def random_search(spark: SparkSession, base: str) -> DataFrame:
+def random_search(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Ten seeded random trials; best refitted."""
-    return _tune(spark, base, TR.random_trials(), "random_search")
+    return _tune(spark, base, TR.random_trials(), "random_search", output)
 
 
 def score_with_model(spark: SparkSession, base: str) -> DataFrame:
     """Score embeddings with a saved model and its saved scaler and categories.
 
     A model is trained and saved first (the scoring itself learns nothing),
-    then loaded back from storage and applied.
+    then loaded back from storage and applied. A row without an age has no scores.
     """
-    data, state, mean, std, cats = _train_single(spark, base)
+    data, state, fitted = _train_single(spark, base)
     data.unpersist()
     root = job_dir(spark, "models")
-    version = TR.save_model(spark, root, state.w, state.b, mean, std, cats)
-    w, b, m, s, c = TR.model_arrays(TR.load_models(spark, root), version)
+    version = TR.save_model(spark, root, state.w, state.b, *fitted)
+    w, b, *saved = TR.model_arrays(TR.load_models(spark, root), version)
     ent = entries_table(spark, base).select("image_index", "age", "gender")
     rows = latest_embeddings(spark, base).join(ent, "image_index")
-    scaler = spark.createDataFrame([("age", m, s)], "column string, mean double, std double")
-    cats_df = spark.createDataFrame([("gender", c)], "column string, categories array<string>")
-    enc = FE.one_hot(FE.standardize(rows, scaler), cats_df, null_unseen=False)
-    feats = FE.assemble(enc)
-    return TR.score(feats, w, b).select("image_index", "logits", "probs", "pred")
+    return TR.score(assemble_features(rows, Preprocessors(*saved)), w, b).select("image_index", "logits", "probs", "pred")
 
 
 def model_round_trip(spark: SparkSession, base: str) -> DataFrame:
     """Save the trained model as a timestamped version and load every version back."""
-    data, state, mean, std, cats = _train_single(spark, base)
+    data, state, fitted = _train_single(spark, base)
     data.unpersist()
     root = job_dir(spark, "models")
-    TR.save_model(spark, root, state.w, state.b, mean, std, cats)
+    TR.save_model(spark, root, state.w, state.b, *fitted)
     return TR.load_models(spark, root)
 
 
-def retrain_model(spark: SparkSession, base: str) -> DataFrame:
-    """Merge older and newer labelled data (newer wins), split 80/20, continue
-    training from the saved model and save a new version; returns all versions."""
-    data, state, mean, std, cats = _train_single(spark, base)
-    data.unpersist()
-    root = job_dir(spark, "models")
-    TR.save_model(spark, root, state.w, state.b, mean, std, cats, version="v00000000_000000")
-    lines = table(spark, base, "study_entries").select(
-        F.regexp_replace("image_index", r"^\s+|\s+$", "").alias("image_index"), "source_file", "line_id"
+def newest_entries(study_entries: DataFrame) -> DataFrame:
+    """Entries of all metadata lines merged by file, where the newest file has the say."""
+    lines = E.trimmed_lines(study_entries).select(
+        "image_index", "source_file", "line_id", "finding_labels", "patient_gender", "patient_age", "patient_id"
     )
-    newest = merge_by_priority_column(lines, "image_index", "source_file", "line_id").select("image_index")
-    rows = _labelled_rows(spark, base).join(newest, "image_index", "left_semi")
+    return E.entries_from_lines(merge_by_priority_column(lines, "image_index", "source_file", "line_id"))
+
+
+def continue_training(spark: SparkSession, rows: DataFrame, root: str, epochs: int = 10) -> str:
+    """Train the best model under ``root`` further on ``rows`` and save it as a new version.
+
+    Its batch size and learning rate go on to hold, and its scaler and categories are
+    used for the new rows and saved again, so that the weights keep their meaning.
+    """
+    version, batch_size, rate = TR.best_version(spark, root)
+    w, b, *saved = TR.model_arrays(TR.load_models(spark, root), version)
+    fitted = Preprocessors(*saved)
     j = split_once(rows, lambda r: S.random_split(r, fractions=(0.8,), names=("train", "val")))
-    feats, _, _, _ = _features(j)
-    more = TR.prepare(feats)
-    more.count()
+    data, width = training_input(j, fitted)
     j.unpersist()
-    trial = TR.Trial(1, 10, TRAIN_BATCH, TRAIN_LEARNING_RATE / 5)
-    w0 = state.w if state.w.shape[1] == _dim(cats) else np.zeros((len(LABELS), _dim(cats)))
-    new = TR.train_trials(more, [trial], _dim(cats), init=(w0, state.b))[0]
-    more.unpersist()
-    TR.save_model(spark, root, new.w, new.b, mean, std, cats)
+    trial = TR.Trial(0, epochs, batch_size or TRAIN_BATCH, rate or TRAIN_LEARNING_RATE)
+    state = TR.train_trials(data, [trial], width or w.shape[1], init=(w, b))[0]
+    data.unpersist()
+    return TR.save_model(spark, root, state.w, state.b, *fitted, state=state)
+
+
+def retrain_model(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Continue from the best saved model on older and newer labels merged; returns all versions.
+
+    Models are read from and added to ``output``. Without it a first model is trained
+    on the older labels.
+    """
+    root = output
+    if root is None:
+        data, state, fitted = _train_single(spark, base)
+        data.unpersist()
+        root = job_dir(spark, "models")
+        TR.save_model(spark, root, state.w, state.b, *fitted, version="v00000000_000000", state=state)
+    continue_training(spark, _with_embeddings(spark, base, newest_entries(table(spark, base, "study_entries"))), root)
     return TR.load_models(spark, root)
 
 

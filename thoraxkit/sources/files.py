@@ -98,7 +98,9 @@ def publish_splits(df: DataFrame, prefix: str, split: str = "split") -> DataFram
 
     Returns the written table read back, so reports describe what landed.
     """
-    df.write.mode("overwrite").option("compression", "zstd").partitionBy(split).parquet(prefix)
+    # Static: splits that aren't written again go too.
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").option("compression", "zstd")
+    writer.partitionBy(split).parquet(prefix)
     return df.sparkSession.read.schema(df.schema).parquet(prefix)
 
 
