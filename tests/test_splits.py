@@ -62,3 +62,12 @@ def test_patient_split_keeps_patients_whole(spark):
     assert splits.split_leakage(out).count() == 0
     patients = out.select("patient_id", "split").distinct()
     assert patients.where("split = 'test'").count() == math.ceil(0.2 * patients.count())
+
+
+def test_positions_of_ids_with_a_large_gap(spark):
+    ids = [*range(300), 10**12, *range(10**12 + 5, 10**12 + 200)]
+    df = spark.createDataFrame([(i,) for i in reversed(ids)], "a long")
+    got = {r["a"]: r["_pos"] for r in ranking.with_position(df, ["a"], buckets=8, even=False).collect()}
+    assert got == {i: n for n, i in enumerate(ids, 1)}
+    one = ranking.with_position(df.limit(1), ["a"], even=False).collect()
+    assert [r["_pos"] for r in one] == [1]

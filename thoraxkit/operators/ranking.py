@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,19 +35,35 @@ def with_position(
     pos: str = "_pos",
     total: str = "_n",
     buckets: int | None = None,
+    even: bool = True,
 ) -> DataFrame:
     """Add the exact 1-based position of each row in ``order`` and the row count.
 
     ``order[0]`` must be numeric; later columns break its ties. The order
     should be total (unique), or tied rows get an arbitrary relative order.
+
+    Hashes are spread evenly, so buckets of equal width hold about equally many
+    rows. For values that may have gaps or dense parts, such as ids, pass
+    ``even=False``: the buckets are then cut at approximate quantiles, which takes
+    one more pass over the leading column.
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     n_b = buckets or default_buckets(df)
     lead = order_cols[0].cast("double")
-    bounds = df.agg(F.min(lead).alias("_rk_lo"), F.max(lead).alias("_rk_hi"))
-    span = F.col("_rk_hi") - F.col("_rk_lo") + F.lit(1.0)
-    bucket = F.least(F.floor((lead - F.col("_rk_lo")) / span * F.lit(float(n_b))), F.lit(n_b - 1)).cast("int")
-    tagged = df.join(F.broadcast(bounds), how="cross").withColumn("_rk_b", bucket).drop("_rk_lo", "_rk_hi")
+    if even:
+        bounds = df.agg(F.min(lead).alias("_rk_lo"), F.max(lead).alias("_rk_hi"))
+        span = F.col("_rk_hi") - F.col("_rk_lo") + F.lit(1.0)
+        bucket = F.least(F.floor((lead - F.col("_rk_lo")) / span * F.lit(float(n_b))), F.lit(n_b - 1)).cast("int")
+        tagged = df.join(F.broadcast(bounds), how="cross").withColumn("_rk_b", bucket).drop("_rk_lo", "_rk_hi")
+    else:
+        cuts = df.select(lead.alias("_rk")).approxQuantile("_rk", [i / n_b for i in range(1, n_b)], 0.25 / n_b)
+        splits = [-float("inf"), *sorted(set(cuts)), float("inf")]
+        tagged = df.withColumn("_rk", lead)
+        if len(splits) > 2:
+            cutter = Bucketizer(splits=splits, inputCol="_rk", outputCol="_rk_b", handleInvalid="keep")
+            tagged = cutter.transform(tagged).drop("_rk")
+        else:
+            tagged = tagged.withColumnRenamed("_rk", "_rk_b")
 
     counts = tagged.groupBy("_rk_b").agg(F.count(F.lit(1)).alias("_rk_c"))
     # The offsets table has at most ``n_b`` rows, so one task prefix-sums it.

@@ -38,7 +38,7 @@ def ordered_split(
     names: Sequence[str] = ("train", "eval", "serving"),
 ) -> DataFrame:
     """Unshuffled split: the first floor(0.6 N) rows by ``order`` train, the next floor(0.2 N) eval, the rest serving."""
-    placed = with_position(df, [order])
+    placed = with_position(df, [order], even=False)
     return placed.withColumn("split", _assign(F.col("_pos"), F.col("_n"), fractions, names)).drop("_pos", "_n")
 
 
