@@ -73,18 +73,28 @@ def fit(found: Sequence[np.ndarray], good: np.ndarray, size: int = 1000, least:
     good = np.asarray(good, dtype=np.float64)
     if not 0 < good.sum() < len(good):
         return Evidence(np.zeros(0, np.uint64), np.zeros(0), 0.0)
-    rows = np.repeat(np.arange(len(found)), [len(f) for f in found])
-    hashes, column, total = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
-    of_good = np.bincount(column, weights=good[rows], minlength=len(hashes))
+    # Most features are rare words. They go first, so that what follows stays small.
+    everything = np.sort(np.concatenate(found))
+    starts = np.flatnonzero(np.concatenate([[True], everything[1:] != everything[:-1]]))
+    hashes = everything[starts[np.diff(starts, append=len(everything)) >= least]]
+    del everything, starts
+    if not len(hashes):
+        return Evidence(hashes, np.zeros(0), float(np.log(good.sum() / (len(good) - good.sum()))))
+    hits = []
+    for f in found:
+        place = np.minimum(np.searchsorted(hashes, f), len(hashes) - 1)
+        hits.append(place[hashes[place] == f].astype(np.int32))
+    total = np.bincount(np.concatenate(hits), minlength=len(hashes))
+    of_good = np.bincount(np.concatenate([h for h, g in zip(hits, good) if g]), minlength=len(hashes))
     rate = good.mean()
-    telling = np.where(total >= least, (of_good - total * rate) ** 2 / (total * rate * (1 - rate)) * (1 - total / len(found)), 0.0)
+    telling = (of_good - total * rate) ** 2 / (total * rate * (1 - rate)) * (1 - total / len(found))
     chosen = np.sort(np.argsort(-telling, kind="stable")[:size])
     chosen = chosen[telling[chosen] > 0]
     number = np.full(len(hashes), -1)
     number[chosen] = np.arange(len(chosen))
-    mine = number[column] >= 0
     table = np.zeros((len(found), len(chosen) + 1))
-    table[rows[mine], number[column[mine]]] = 1.0
+    for row, hit in zip(table, hits):
+        row[number[hit][number[hit] >= 0]] = 1.0
     table[:, -1] = 1.0
     ridge = np.full(len(chosen) + 1, penalty)
     ridge[-1] = 1e-6
