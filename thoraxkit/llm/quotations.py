@@ -99,16 +99,23 @@ def _parsed(messages: DataFrame) -> DataFrame:
 
 
 def _paths(parents: DataFrame) -> DataFrame:
-    """``id`` and ``path`` from the root, by doubling the known part of all paths."""
-    paths = parents.select("id", F.col("parent").alias("top"), F.array("id").alias("path")).checkpoint()
-    while not paths.where(F.col("top").isNotNull()).isEmpty():
-        upper = paths.select(F.col("id").alias("top"), F.col("top").alias("next"), F.col("path").alias("before"))
-        paths = (
-            paths.join(upper, "top", "left")
-            .select("id", F.col("next").alias("top"), F.concat(F.coalesce("before", F.array().cast(paths.schema["path"].dataType)), "path").alias("path"))
+    """``id`` and ``path`` from the root, by doubling the known part of all open paths.
+
+    ``top`` is the message before the known part. Paths that have reached their root
+    are set aside, so a round costs as much as there are longer ones.
+    """
+    known = parents.select("id", F.col("parent").alias("top"), F.array("id").alias("path")).checkpoint()
+    done, unfinished = known.where(F.col("top").isNull()), known.where(F.col("top").isNotNull())
+    while not unfinished.isEmpty():
+        upper = done.unionByName(unfinished)
+        upper = upper.select(F.col("id").alias("top"), F.col("top").alias("next"), F.col("path").alias("before"))
+        known = (
+            unfinished.join(upper, "top")
+            .select("id", F.col("next").alias("top"), F.concat("before", "path").alias("path"))
             .checkpoint()
         )
-    return paths.select("id", "path")
+        done, unfinished = done.unionByName(known.where(F.col("top").isNull())), known.where(F.col("top").isNotNull())
+    return done.select("id", "path")
 
 
 def link_quotations(
