@@ -35,7 +35,7 @@ from thoraxkit.llm.hashing import mix, random_integers, range_hasher
 SPACE = "▁"
 WORD = re.compile(r" +[^ \n]*|[^ \n]+|\n")
 CHUNK_CHARS = 1 << 19
-CHUNK_ROWS = 512
+CHUNK_ROWS = 256
 
 
 @dataclass(frozen=True)
@@ -250,23 +250,22 @@ def decode_pieces(
         sizes = np.array([len(s) for s in vocabulary.surfaces])
         firsts = np.cumsum(sizes) - sizes
         for batch in batches:
-            pieces = batch.column(kept.index(pieces_col))
-            texts: list[str | None] = []
             for at in range(0, len(batch), CHUNK_ROWS):
-                part = pieces.slice(at, CHUNK_ROWS)
-                ids = part.flatten().to_numpy()
+                part = batch.slice(at, CHUNK_ROWS)
+                pieces = part.column(kept.index(pieces_col))
+                ids = pieces.flatten().to_numpy()
                 # Positions of all letters: each piece's first, and on from there.
                 size = sizes[ids]
                 ends = np.cumsum(size)
                 place = np.arange(int(size.sum())) + np.repeat(firsts[ids] - (ends - size), size)
                 data = letters[place].tobytes()
-                counts = pc.fill_null(pc.list_value_length(part), 0).to_numpy()
+                counts = pc.fill_null(pc.list_value_length(pieces), 0).to_numpy()
                 bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])]
-                texts += [
+                texts = [
                     data[first + 1 : last].decode("utf-8", "replace") if valid else None
-                    for first, last, valid in zip(bounds[:-1], bounds[1:], part.is_valid().to_pylist())
+                    for first, last, valid in zip(bounds[:-1], bounds[1:], pieces.is_valid().to_pylist())
                 ]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*kept, text_col])
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*kept, text_col])
 
     schema = StructType([*(encoded.schema[c] for c in kept), StructField(text_col, StringType())])
     return encoded.select(*kept).mapInArrow(decode, schema)
