@@ -108,12 +108,14 @@ def ingest(
     Entries whose object is missing or empty go to rejects with their status.
     """
     entries = selected_entries(pointer_files, manifest_objects)
-    fetched = store.fetch_by_hash(entries, image_objects)
+    # The bytes join last, so that they aren't exchanged along with the metadata.
+    fetched = store.fetch_by_hash(entries, image_objects).drop("content")
     rejects = fetched.where(F.col("status") != "ok").select("relpath", "md5", "status")
     ok = fetched.where(F.col("status") == "ok")
     meta = latest_studies(study_entries, ["finding_labels", "patient_gender", "patient_age"])
     joined = ok.join(meta, ok["relpath"] == meta["image_index"], "inner")
-    out = joined.select(
+    content = image_objects.select(F.col("object_md5").alias("md5"), "content")
+    out = joined.join(content, "md5").select(
         "image_index",
         F.col("md5").alias("object_md5"),
         C.distinct_names(C.parse_label_names("finding_labels")).alias("labels"),

@@ -1,17 +1,14 @@
 """Keyed upsert of metadata files into an entries table, without a table format.
 
-The target is two Parquet tables partitioned by a hash bucket of the key:
-``lines`` keeps each distinct metadata line once (so re-loading a file
-changes nothing) and ``entries`` keeps, per key, the line with the largest
-line_id plus the number of distinct line_ids seen. A batch rewrites only
-the buckets its keys fall in (dynamic partition overwrite), so loading
-files in any order or grouping gives the same table as loading them at once.
+The target is a folder of metadata lines to which each load appends those it doesn't
+have yet, so a load costs as much as it brings and a repeated one changes nothing. The
+entries are read from it: per key, the line with the largest line_id and the number of
+lines seen. Loading files in any order or grouping gives the same table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from thoraxkit.functions.columns import strip_ws
 from thoraxkit.operators.keys import latest_with_count
@@ -22,10 +19,6 @@ ENTRY_COLUMNS = [
 LINE_COLUMNS = ["line_id"] + ENTRY_COLUMNS
 
 
-def _bucket(n_buckets: int):
-    return F.pmod(F.xxhash64("image_index"), F.lit(n_buckets)).cast("int")
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -33,25 +26,16 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def upsert_lines(spark: SparkSession, batch: DataFrame, root: str, n_buckets: int = 64) -> None:
-    """Merge one batch of metadata lines into ``root/lines`` and ``root/entries``."""
-    lines_path, entries_path = f"{root}/lines", f"{root}/entries"
-    new = batch.withColumn("image_index", strip_ws("image_index")).select(*LINE_COLUMNS)
-    new = new.dropDuplicates(["line_id"]).withColumn("bucket", _bucket(n_buckets))
-    touched = new.select("bucket").distinct()
-    if _exists(spark, lines_path):
-        old = spark.read.parquet(lines_path).join(F.broadcast(touched), "bucket", "left_semi")
-        merged = old.unionByName(new.join(old.select("line_id"), "line_id", "left_anti"))
-    else:
-        merged = new
-    # Reading and rewriting the same buckets needs the merged rows materialized first.
-    merged = merged.checkpoint(eager=True)
-    writer_opts = {"partitionOverwriteMode": "dynamic"}
-    merged.write.mode("overwrite").options(**writer_opts).partitionBy("bucket").parquet(lines_path)
-    entries = latest_with_count(merged.drop("bucket"), ["image_index"], "line_id", "versions")
-    entries = entries.select(*ENTRY_COLUMNS, "versions").withColumn("bucket", _bucket(n_buckets))
-    entries.write.mode("overwrite").options(**writer_opts).partitionBy("bucket").parquet(entries_path)
+def upsert_lines(spark: SparkSession, batch: DataFrame, root: str) -> None:
+    """Add the lines of a batch that ``root`` doesn't have yet. One load may run at a time."""
+    path = f"{root}/lines"
+    new = batch.withColumn("image_index", strip_ws("image_index")).select(*LINE_COLUMNS).dropDuplicates(["line_id"])
+    if _exists(spark, path):
+        new = new.join(spark.read.schema(new.schema).parquet(path).select("line_id"), "line_id", "left_anti")
+    new.select(*LINE_COLUMNS).write.mode("append").parquet(path)
 
 
 def read_entries(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/entries").select(*ENTRY_COLUMNS, "versions")
+    """One row per key: its latest line and, as ``versions``, how many it has."""
+    lines = spark.read.parquet(f"{root}/lines")
+    return latest_with_count(lines, ["image_index"], "line_id", "versions").select(*ENTRY_COLUMNS, "versions")

@@ -219,9 +219,12 @@ def profile(spark: SparkSession, base: str) -> DataFrame:
     return PR.profile(split)
 
 
-def upsert_metadata(spark: SparkSession, base: str) -> DataFrame:
-    """Load metadata files one at a time into a keyed entries table."""
-    root = job_dir(spark, "entries_table")
+def upsert_metadata(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Load metadata files one at a time into the keyed entries table under ``output``.
+
+    Without it, the table starts in a new folder in the shared one.
+    """
+    root = output or job_dir(spark, "entries_table")
     se = _se(spark, base)
     names = [r["source_file"] for r in se.select("source_file").distinct().orderBy("source_file").collect()]
     for name in names:

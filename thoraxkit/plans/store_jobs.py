@@ -97,12 +97,15 @@ def entries_table(spark: SparkSession, base: str) -> DataFrame:
     return E.build_entries(_t(spark, base, "study_entries"), _t(spark, base, "manifest_objects"), _t(spark, base, "image_objects"))
 
 
-def build_entries(spark: SparkSession, base: str) -> DataFrame:
-    """Entries of stored images, written as a headed CSV and as Parquet."""
-    out = entries_table(spark, base).select(*E.ENTRY_COLUMNS)
-    folder = job_dir(spark, "entries")
-    files.write_csv(out, f"{folder}/csv")
-    return files.write_parquet(out, f"{folder}/parquet")
+def build_entries(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Entries of stored images, written as Parquet and from there as a headed CSV.
+
+    They replace those under ``output``, by default a new folder in the shared one.
+    """
+    folder = output or job_dir(spark, "entries")
+    written = files.write_parquet(entries_table(spark, base).select(*E.ENTRY_COLUMNS), f"{folder}/parquet")
+    files.write_csv(written, f"{folder}/csv")
+    return written
 
 
 def ingested(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
@@ -132,11 +135,14 @@ def _holdout_of_ingest(spark: SparkSession, base: str) -> DataFrame:
     return S.holdout_split(ingested(spark, base)[0].select("image_index").distinct())
 
 
-def publish_splits(spark: SparkSession, base: str) -> DataFrame:
-    """Ingested images written under one prefix partitioned by split; what was written."""
+def publish_splits(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Ingested images written under one prefix partitioned by split; what was written.
+
+    They replace all splits under ``output``, by default a new folder in the shared one.
+    """
     data, _ = ingested(spark, base)
     joined = data.join(_holdout_of_ingest(spark, base), "image_index")
-    written = files.publish_splits(joined, job_dir(spark, "published"))
+    written = files.publish_splits(joined, output or job_dir(spark, "published"))
     return written.groupBy("split").agg(
         F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(F.length("content")), F.lit(0)).cast("long").alias("bytes_in")
     )
@@ -147,6 +153,17 @@ def _fetched_ok(spark: SparkSession, base: str) -> DataFrame:
     return store.fetch_by_hash(entries, _t(spark, base, "image_objects")).where(F.col("status") == "ok")
 
 
+def with_content(spark: SparkSession, base: str, rows: DataFrame, md5: str = "md5") -> DataFrame:
+    """Add the stored bytes to rows that are settled otherwise, so that they move only once."""
+    objects = _t(spark, base, "image_objects").select(F.col("object_md5").alias(md5), "content")
+    return rows.join(objects, md5)
+
+
+def stored_images(spark: SparkSession, base: str) -> DataFrame:
+    """``relpath`` and ``md5`` of every image that can be fetched; the smaller hash stands for a repeated path."""
+    return first_per_key(_fetched_ok(spark, base).select("relpath", "md5"), "relpath", "md5")
+
+
 def export_files(spark: SparkSession, base: str) -> DataFrame:
     """One file per stored image under <split>/<image_index>; unsafe keys reported."""
     rows = _fetched_ok(spark, base).join(
@@ -159,9 +176,9 @@ def export_files(spark: SparkSession, base: str) -> DataFrame:
 
 def build_requests(spark: SparkSession, base: str) -> DataFrame:
     """Scoring request payloads for stored images with their demographics."""
-    ok = first_per_key(_fetched_ok(spark, base).select("relpath", "md5", "content"), "relpath", "md5")
+    ok = stored_images(spark, base)
     meta = E.latest_studies(_t(spark, base, "study_entries"), ["patient_gender", "patient_age"])
-    j = ok.join(meta, ok["relpath"] == meta["image_index"])
+    j = with_content(spark, base, ok.join(meta, ok["relpath"] == meta["image_index"]))
     gender = F.when(F.upper(C.strip_ws("patient_gender")) == "M", "M").otherwise("F")
     age = F.coalesce(C.int_or_null("patient_age"), F.lit(0))
     data = F.regexp_replace(F.base64("content"), r"[\r\n]", "")
@@ -239,8 +256,8 @@ def _augment_selection(spark: SparkSession, base: str) -> DataFrame:
 def augment_images(spark: SparkSession, base: str) -> DataFrame:
     """Two seeded random variants of each image selected for augmentation."""
     chosen = _augment_selection(spark, base).withColumnRenamed("image_index", "relpath")
-    ok = first_per_key(_fetched_ok(spark, base).select("relpath", "md5", "content"), "relpath", "md5")
-    rows = ok.join(chosen, "relpath", "left_semi").select(F.col("relpath").alias("image_index"), "content")
+    picked = stored_images(spark, base).join(chosen, "relpath", "left_semi")
+    rows = with_content(spark, base, picked).select(F.col("relpath").alias("image_index"), "content")
     gray = I.to_grayscale(I.read_images(rows, "image_index"), "image_index")
     return I.augment_images(gray)
 
@@ -251,7 +268,7 @@ def preprocess_images(spark: SparkSession, base: str) -> DataFrame:
     from thoraxkit.plans.feature_jobs import encoded_splits
 
     data, _ = ingested(spark, base)
-    img = I.read_images(data.select("object_md5", "content").distinct())
+    img = I.read_images(with_content(spark, base, data.select("object_md5").distinct(), "object_md5"))
     pix = I.normalize_pixels(I.equalize_contrast(I.resize_images(I.to_grayscale(img))))
     feats = encoded_splits(spark, base)
     keyed = data.select("image_index", "object_md5").join(pix, "object_md5")
@@ -280,10 +297,11 @@ def validate_dataset(spark: SparkSession, base: str) -> DataFrame:
         "image_index", F.col("gender").alias("patient_gender"), F.col("age").alias("patient_age")
     ).withColumnRenamed("image_index", "line_id")
     demo_f = VA.check_demographics(demo).select("check", F.col("line_id").alias("key"), F.col("value").alias("detail"))
-    gray = I.check_grayscale(data.select("object_md5", "content").distinct()).select(
+    images = with_content(spark, base, data.select("object_md5").distinct(), "object_md5")
+    gray = I.check_grayscale(images).select(
         F.col("reason").alias("check"), F.col("object_md5").alias("key"), F.lit(None).cast("string").alias("detail")
     )
-    dims = I.check_dimensions(data.select("object_md5", "content").distinct()).where("alert").select(
+    dims = I.check_dimensions(images).where("alert").select(
         F.lit("size_deviation").alias("check"), F.lit(None).cast("string").alias("key"),
         F.format_string("width_std=%.3f height_std=%.3f", "width_std", "height_std").alias("detail"),
     )
