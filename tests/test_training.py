@@ -142,3 +142,14 @@ def test_linear_logits_match_numpy(spark):
     out = TR.score(df, w, b).orderBy(F.col("features").isNull()).collect()
     assert np.allclose(out[0]["logits"], w @ np.array([2.0, 3.0]) + b)
     assert out[1]["logits"] is None
+
+
+def test_retraining_continues_what_training_left(spark, tiny, tmp_path):
+    """Both jobs share one output folder: models and epochs add up."""
+    output = str(tmp_path / "output")
+    model_jobs.train_multilabel(spark, tiny, output=output).count()
+    first = TR.load_models(spark, f"{output}/registry").select("version").distinct().count()
+    versions = model_jobs.retrain_model(spark, tiny, output=output).select("version").distinct().count()
+    assert (first, versions) == (1, 2)
+    history = spark.read.parquet(f"{output}/history")
+    assert history.where("metric = 'train_loss'").count() == model_jobs.TRAIN_EPOCHS

@@ -195,11 +195,10 @@ def retrain_model(spark: SparkSession, base: str, output: str | None = None) ->
     Models are read from and added to ``output``. Without it a first model is trained
     on the older labels.
     """
-    root = output
-    if root is None:
+    root = f"{output or job_dir(spark, 'models')}/registry"
+    if output is None:
         data, state, fitted = _train_single(spark, base)
         data.unpersist()
-        root = job_dir(spark, "models")
         TR.save_model(spark, root, state.w, state.b, *fitted, version="v00000000_000000", state=state)
     continue_training(spark, _with_embeddings(spark, base, newest_entries(table(spark, base, "study_entries"))), root)
     return TR.load_models(spark, root)
