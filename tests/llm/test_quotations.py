@@ -27,6 +27,18 @@ def test_replies_follow_what_they_quote(spark):
     assert all(r.parent_id == (r.path[-2] if len(r.path) > 1 else None) and r.conversation_id == r.path[0] for r in rows)
 
 
+def test_equal_answers_in_long_conversations(spark):
+    """Mails quote three earlier ones, so a reply never shows all that its parent quotes."""
+    rows = []
+    for c in (0, 100):
+        turns = [f"Topic {c}", "Go on.", f"Detail {c}", f"More on {c}", "Yes, thanks", f"Next {c}", "Yes, thanks", f"Last {c}"]
+        for t, turn in enumerate(turns):
+            quotes = ["> " * k + turns[t - k] for k in range(1, min(t, 3) + 1)]
+            rows.append((c + t, c + t, "\n".join([turn, *quotes])))
+    linked = link_quotations(spark.createDataFrame(rows, "message_id long, sent_at long, text string")).collect()
+    assert {r.message_id: r.path for r in linked} == {c + t: list(range(c, c + t + 1)) for c in (0, 100) for t in range(8)}
+
+
 def test_levels():
     assert parse("a\n> b\n> > c\n>>c2\n\nd") == ("a\n\nd", [(0, "a"), (1, "b"), (2, "c c2"), (0, "d")])
 

@@ -58,8 +58,23 @@ def parse(text: str) -> tuple[str, list[Paragraph]]:
     return "\n".join(own).strip(), paragraphs
 
 
-def _key(paragraphs: list[Paragraph]) -> str:
-    return hashlib.blake2b(repr(paragraphs).encode("utf-8", "surrogatepass"), digest_size=16).hexdigest()
+def _key(*parts: object) -> str:
+    return hashlib.blake2b(repr(parts).encode("utf-8", "surrogatepass"), digest_size=16).hexdigest()
+
+
+def _cuts(paragraphs: list[Paragraph]) -> list[str]:
+    """Keys of a message as it reads with its quotes cut off at each depth, the whole one last.
+
+    The paragraphs of a level count as one: without a deeper quote between them they
+    may run together.
+    """
+    levels: dict[int, list[str]] = {}
+    for level, words in paragraphs:
+        levels.setdefault(level, []).append(words)
+    keys = [""]
+    for level in sorted(levels):
+        keys.append(_key(keys[-1], level, " ".join(levels[level])))
+    return keys[1:]
 
 
 def _own_words(rows: DataFrame) -> DataFrame:
@@ -76,11 +91,15 @@ def _parsed(messages: DataFrame) -> DataFrame:
             written, quoted = [], []
             for text in batch.column(2).to_pylist():
                 paragraphs = parse(text or "")[1]
-                # The whole message with all it quotes tells apart equal answers to different questions.
-                written.append(list({_key([p]) for p in paragraphs if p[0] == 0} | ({_key(paragraphs)} if paragraphs else set())))
-                inner = [(level - 1, words) for level, words in paragraphs if level]
-                found = [{"key": _key(inner), "level": 0, "size": 0}] if inner else []
-                found += [{"key": _key([(0, words)]), "level": level, "size": len(words)} for level, words in paragraphs if level]
+                # What a message quotes tells apart equal answers to different questions. Replies may
+                # quote less of it, so each depth has a key, and the end of the message one more.
+                cuts = _cuts(paragraphs)
+                written.append(list({_key(words) for level, words in paragraphs if level == 0} | {*cuts, *(_key(k, "end") for k in cuts[-1:])}))
+                inner = _cuts([(level - 1, words) for level, words in paragraphs if level])
+                # Levels below 0 put the deepest agreement first, and there a message that ends with it.
+                found = [{"key": _key(k, "end"), "level": -2 * len(inner), "size": 0} for k in inner[-1:]]
+                found += [{"key": k, "level": 1 - 2 * depth, "size": 0} for depth, k in enumerate(inner, 1)]
+                found += [{"key": _key(words), "level": level, "size": len(words)} for level, words in paragraphs if level]
                 quoted.append(found)
             kind = pa.list_(pa.struct([("key", pa.string()), ("level", pa.int32()), ("size", pa.int32())]))
             columns = [pa.array(written, pa.list_(pa.string())), pa.array(quoted, kind)]
@@ -123,8 +142,10 @@ def link_quotations(
 ) -> DataFrame:
     """``messages`` without quotations, with ``conversation_id``, ``parent_id`` and ``path``.
 
-    A message answers the earlier one that it quotes whole; else the one whose words
-    it quotes at the lowest level, and of those the one it quotes most of. If the
+    A message answers the earlier one that it quotes whole. Quotes inside the quotation
+    may be cut off at any depth; the message that agrees with it to the greatest depth
+    counts. Else it is the one whose words are quoted at the lowest level, and of those
+    the one quoted most. If the
     answered message is missing, deeper quotes lead to the one before it. Of several
     messages with the same words the earliest is the original. ``path`` holds the ids
     from the first message to this one: sorted by it, replies follow what they answer.
