@@ -57,6 +57,17 @@ def test_each_source_comes_near_its_target(spark):
     assert again == {r.doc_id: r.taken for r in rows}
 
 
+def test_small_sources_reach_their_targets(spark):
+    rows = [(i, "word " * 50, "small") for i in range(8)] + [(8, "a few words", "tiny")] + [(i, "word " * 90, "large") for i in range(9, 60)]
+    taken, targets = Counter(), {}
+    for row in mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect():
+        assert row.taken <= 2 * row["size"]
+        taken[row.source] += row.taken
+        targets[row.source] = row.target
+    assert targets["small"] == 800 and targets["tiny"] == 6
+    assert taken == {source: round(target) for source, target in targets.items()}
+
+
 def test_the_mix_holds_the_words_taken(spark):
     mixed = mix_sources(_documents(spark), block=8).cache()
     words = take_mix(mixed).groupBy("doc_id").agg(F.sum(word_count(F.col("text"))).alias("words"))

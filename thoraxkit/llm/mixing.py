@@ -4,9 +4,10 @@ Sources get shares of the mix by weight, but none more than a number of repeats
 of its own words; what is over goes to the others. The mix is then counted in
 blocks of equally many words, and the blocks are seats that sources win by the
 highest quotients of target / 1, 3, 5, ... (Sainte-Lague). The seats of a source
-are dealt out over its shards in the same way. Inside a shard, documents lie end
-to end in a seeded order and the shard's blocks are taken from the front, going
-round again when there are more blocks than words.
+are dealt out over its shards in the same way. What a source's blocks then lack to
+its target, or exceed it by, is settled in single words over its shards. Inside a
+shard, documents lie end to end in a seeded order and the shard's words are taken
+from the front, going round again when more are asked for than there are.
 
 Windows run over groups of about sqrt(N) documents and over tables of sources
 and groups, so a source that holds most of the corpus is no special case.
@@ -84,6 +85,22 @@ def apportion(parts: DataFrame, within: Sequence[str], name: str, votes: str, se
     return shares.join(bids, [*within, name], "left").select(*parts.columns, total.alias(quota))
 
 
+def _settled(quotas: DataFrame, block: int, repeats: int) -> DataFrame:
+    """``quotas`` with ``words_taken`` per shard, which add up to the source's target.
+
+    No shard gives more than ``repeats`` times its words; what its blocks hold above
+    that goes to the shards of the source that have room.
+    """
+    source = Window.partitionBy("source_key")
+    before = source.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    most = F.col("shard_size") * repeats
+    dealt = quotas.withColumn("dealt", F.least(F.col("shard_blocks") * block, most)).withColumn("room", most - F.col("dealt"))
+    dealt = dealt.withColumn("lacking", F.round("target").cast("long") - F.sum("dealt").over(source))
+    more = F.least("room", F.col("lacking") - F.coalesce(F.sum("room").over(before), F.lit(0)))
+    less = F.least("dealt", -F.col("lacking") - F.coalesce(F.sum("dealt").over(before), F.lit(0)))
+    return dealt.withColumn("words_taken", F.col("dealt") + F.greatest(F.lit(0), more) - F.greatest(F.lit(0), less))
+
+
 def mix_sources(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -133,7 +150,7 @@ def mix_sources(
         .agg(F.sum("words").alias("shard_size"))
         .join(targets.select("source_key", "source_size", "target", "source_blocks"), "source_key")
     )
-    quotas = apportion(by_shard, ["source_key"], "shard", "shard_size", "source_blocks", "shard_blocks")
+    quotas = _settled(apportion(by_shard, ["source_key"], "shard", "shard_size", "source_blocks", "shard_blocks"), block, repeats)
 
     before = Window.partitionBy("source_key", "shard").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
     starts = cells.withColumn("start", F.coalesce(F.sum("words").over(before), F.lit(0)))
@@ -144,7 +161,7 @@ def mix_sources(
         "source_size",
         "target",
         "shard_size",
-        F.least(F.col("shard_blocks") * block, F.col("shard_size") * repeats).alias("words_taken"),
+        "words_taken",
     )
     in_order = Window.partitionBy("source_key", "group").orderBy("order", F.col("row").getField(id_col), "size")
     first = F.col("start") + F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
