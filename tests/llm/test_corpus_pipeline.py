@@ -18,3 +18,11 @@ def test_stages_keep_columns_and_take_effect(spark, tiny, tmp_path):
         assert docs.where(F.col("n_chars") != F.char_length("text")).isEmpty()
         counts.append(docs.count())
     assert counts[1] < counts[0] and counts[3] <= counts[2] == counts[1] and counts[5] == counts[4]
+
+
+def test_near_copies_go_by_row(spark, tiny):
+    # Documents made up for the test: a repeated row, and an id with a copy and a text of its own.
+    rows = [(1, "one text that stands here twice"), (1, "one text that stands here twice"), (2, "some words that two ids share")]
+    rows += [(3, "some words that two ids share"), (3, "and a text that only this id has"), (4, None), (4, None)]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), tiny)
+    assert sorted(map(tuple, kept.collect()), key=str) == [rows[0], rows[2], rows[4], rows[5]]
