@@ -2,9 +2,10 @@
 
 import random
 import re
+from math import comb
 
 from thoraxkit.llm.components import components
-from thoraxkit.llm.near_duplicates import near_duplicate_groups
+from thoraxkit.llm.near_duplicates import BANDS, ROWS, _least_matches, near_duplicate_groups
 
 
 def _least(links, nodes):
@@ -33,6 +34,14 @@ def test_components_of_a_random_graph(spark):
     assert got == _least(links, {n for a, b in links if a != b for n in (a, b)})
 
 
+def test_few_pairs_at_the_threshold_are_missed():
+    """The chance that no band agrees, and that too few minima do, at a similarity of 0.85."""
+    n, p = ROWS * BANDS, 0.85
+    no_band = (1 - p**ROWS) ** BANDS
+    too_few = sum(comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(_least_matches(85)))
+    assert no_band + too_few < 11e-6
+
+
 def test_groups_match_all_pairs(spark):
     chance = random.Random(4)
     vocabulary = [f"word{i}" for i in range(3000)]

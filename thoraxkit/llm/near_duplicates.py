@@ -15,8 +15,9 @@ Two steps find the links among the candidates of a band:
    enough leave a block.
 
 All links are confirmed on the full shingle sets. What remains is the chance that
-two similar documents share no band: with 36 bands, 3 in a million at a
-similarity of 0.85, and less above it.
+two similar documents share no band or have too few equal minima to be compared:
+together 11 in a million at a similarity of 0.85, and less above it. Nearly all of
+it is due to the bands.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ ROWS = 8
 BANDS = 36
 BLOCK = 256
 #: Deviations that an estimate from the minima may lie below the threshold.
-SLACK = 4.0
+SLACK = 6.0
 
 
 def _sketch(docs: DataFrame, width: int) -> DataFrame:
