@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from thoraxkit.llm import fingerprints, line_dedup, mixing, near_duplicates, neighbours, piece_sampling, quality, shard_tree, vector_search
+from thoraxkit.llm import byte_pairs, fingerprints, line_dedup, mixing, near_duplicates, neighbours, piece_sampling, quality, shard_tree, vector_search
 from thoraxkit.sources.tables import table
 
 
@@ -113,3 +113,11 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     docs = table(spark, tables, "documents").select("doc_id", "source", "lang", "text")
     evidence = quality.fit_evidence(docs, good_labels(spark, tables))
     return quality.judge(docs, evidence).select("doc_id", *quality.RESULTS)
+
+
+def byte_pair_ids(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document, how many byte-level tokens it has, and digests of their ids and of the decoded text."""
+    tokens = byte_pairs.read_tokens()
+    encoded = byte_pairs.encode_bytes(table(spark, tables, "documents").select("doc_id", "text"), tokens)
+    ids = encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), "ids")
+    return byte_pairs.decode_bytes(ids, tokens).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
