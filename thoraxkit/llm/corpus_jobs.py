@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from thoraxkit.llm import byte_pairs, fingerprints, line_dedup, mixing, near_duplicates, neighbours, piece_sampling, quality, shard_tree, vector_search
+from thoraxkit.llm import byte_pairs, fingerprints, line_dedup, mixing, near_duplicates, neighbours, piece_sampling, quality, ranked_search, shard_tree, vector_search
 from thoraxkit.sources.tables import table
 
 
@@ -121,3 +121,9 @@ def byte_pair_ids(spark: SparkSession, tables: str) -> DataFrame:
     encoded = byte_pairs.encode_bytes(table(spark, tables, "documents").select("doc_id", "text"), tokens)
     ids = encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), "ids")
     return byte_pairs.decode_bytes(ids, tokens).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def matching_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by their words."""
+    docs = table(spark, tables, "documents").select("doc_id", "text")
+    return ranked_search.search_documents(docs, table(spark, tables, "benchmark"))
