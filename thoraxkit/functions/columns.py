@@ -113,6 +113,12 @@ def has_nan(c: str | Column) -> Column:
     return F.exists(col(c), lambda x: F.isnan(x))
 
 
+def finite_vector(c: str | Column, width: int = len(LABELS)) -> Column:
+    """Whether an array has ``width`` values and all of them are finite numbers."""
+    unusable = F.exists(col(c), lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    return F.coalesce((F.size(col(c)) == width) & ~unusable, F.lit(False))
+
+
 def age_group(z: str | Column) -> Column:
     """Right-closed bins at -1, 0, 1: Younger, Middle-Aged, Older, Senior."""
     zc = col(z)

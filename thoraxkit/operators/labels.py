@@ -186,3 +186,55 @@ def label_persistence(studies: DataFrame, vocab: Sequence[str] = LABELS) -> Data
         F.when(F.col("carried") > 0, F.col("persisted") / F.col("carried")).alias("persistence"),
         F.when(absent > 0, F.col("onset") / absent).alias("onset_rate"),
     )
+
+
+#: Follow-ups of one patient that are put in order together.
+NEARBY = 1 << 10
+
+
+def _next_visits(visits: DataFrame) -> DataFrame:
+    """Each of the ``visits`` with the ``labels`` of the patient's next one as ``later``.
+
+    Visits are dealt out by patient and range of follow-ups, so a patient with very many
+    of them isn't put in order by one task. Only the first visit of each range is needed
+    to go on from the last one of the range before.
+    """
+    ranged = visits.withColumn("_range", F.floor(F.col("follow_up") / NEARBY))
+    inside = F.lead("labels").over(Window.partitionBy("patient_id", "_range").orderBy("follow_up"))
+    firsts = ranged.groupBy("patient_id", "_range").agg(F.min_by("labels", "follow_up").alias("_first"))
+    onward = firsts.select("patient_id", "_range", F.lead("_first").over(Window.partitionBy("patient_id").orderBy("_range")).alias("_onward"))
+    placed = ranged.withColumn("_inside", inside)
+    within = placed.where(F.col("_inside").isNotNull()).select("labels", F.col("_inside").alias("later"))
+    last = placed.where(F.col("_inside").isNull()).join(onward, ["patient_id", "_range"]).where(F.col("_onward").isNotNull())
+    return within.unionByName(last.select("labels", F.col("_onward").alias("later")))
+
+
+def label_transitions(studies: DataFrame, vocab: Sequence[str] = LABELS) -> DataFrame:
+    """Per ordered pair of labels, how often the second follows the first at a patient's next visit.
+
+    ``studies`` has ``patient_id``, ``follow_up`` and ``finding_labels``; rows with null
+    labels don't count. A visit carries the labels of all its studies, maybe none. Of the
+    ``from_steps`` that begin with the first label, ``followed`` end with the second, and
+    ``newly`` counts those that didn't begin with it. ``rate`` is followed / from_steps,
+    and ``lift`` compares it to the share of all steps that end with the second label.
+    Pairs that never occur have no row.
+    """
+    names = C.known_names(C.parse_label_names("finding_labels"), vocab)
+    known = studies.where(F.col("finding_labels").isNotNull()).select("patient_id", "follow_up", names.alias("labels"))
+    visits = known.groupBy("patient_id", "follow_up").agg(F.array_distinct(F.flatten(F.collect_set("labels"))).alias("labels"))
+    # There are at most 2 to the number of labels ways for a visit to be labelled, so steps are counted by them.
+    ordered = visits.withColumn("labels", F.array_sort("labels"))
+    steps = _next_visits(ordered).groupBy("labels", "later").agg(F.count(F.lit(1)).alias("n"))
+    begun = steps.select("n", F.explode("labels").alias("from_label")).groupBy("from_label").agg(F.sum("n").alias("from_steps"))
+    ended = steps.select("n", F.explode("later").alias("to_label")).groupBy("to_label").agg(F.sum("n").alias("to_steps"))
+    pairs = (
+        steps.select("labels", "later", "n", F.explode("labels").alias("from_label"))
+        .select("labels", "n", "from_label", F.explode("later").alias("to_label"))
+        .where(F.col("from_label") != F.col("to_label"))
+        .groupBy("from_label", "to_label")
+        .agg(F.sum("n").alias("followed"), F.sum(F.when(F.array_contains("labels", F.col("to_label")), 0).otherwise(F.col("n"))).alias("newly"))
+    )
+    out = pairs.join(F.broadcast(begun), "from_label").join(F.broadcast(ended), "to_label")
+    out = attach_scalars(out, steps.agg(F.sum("n").alias("steps")))
+    rate = F.col("followed") / F.col("from_steps")
+    return out.select("from_label", "to_label", "from_steps", "followed", "newly", rate.alias("rate"), (rate / (F.col("to_steps") / F.col("steps"))).alias("lift"))

@@ -76,3 +76,28 @@ def with_position(
     placed = tagged.join(F.broadcast(offsets), "_rk_b")
     within = Window.partitionBy("_rk_b").orderBy(*order_cols)
     return placed.withColumn(pos, (F.col("_rk_off") + F.row_number().over(within)).cast("long")).drop("_rk_b", "_rk_off")
+
+
+def values_at_ranks(counts: DataFrame, ranks: DataFrame, buckets: int | None = None) -> DataFrame:
+    """``group`` and ``value``: what stands at a given rank of each group, from the highest down.
+
+    ``counts`` has ``group`` (an integer from 0), ``value`` in 0..1 and how often it occurs
+    there, ``n``. ``ranks`` has one ``rank`` per group, from 1, and there are few groups.
+
+    Values are dealt into buckets of about equal size, and a table of counts per bucket
+    tells in which one a rank falls. Only those buckets are put in order, so no group is
+    ever sorted in one task.
+    """
+    n_b = buckets or default_buckets(counts)
+    lead = F.col("group") + (F.lit(1.0) - F.col("value")) / 2
+    placed = counts.withColumn("_lead", lead)
+    cuts = placed.approxQuantile("_lead", [i / n_b for i in range(1, n_b)], 0.25 / n_b)
+    splits = [-float("inf"), *sorted(set(cuts)), float("inf")]
+    placed = Bucketizer(splits=splits, inputCol="_lead", outputCol="_bucket").transform(placed) if len(splits) > 2 else placed.withColumn("_bucket", F.lit(0.0))
+
+    before = Window.partitionBy("group").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy("group", "_bucket").agg(F.sum("n").alias("_in")).withColumn("_before", F.coalesce(F.sum("_in").over(before), F.lit(0)))
+    holding = sizes.join(F.broadcast(ranks), "group").where((F.col("_before") < F.col("rank")) & (F.col("rank") <= F.col("_before") + F.col("_in")))
+    inside = placed.join(F.broadcast(holding.drop("_in")), ["group", "_bucket"])
+    reached = F.col("_before") + F.sum("n").over(Window.partitionBy("group").orderBy(F.col("value").desc()))
+    return inside.withColumn("_reached", reached).where(F.col("_reached") >= F.col("rank")).groupBy("group").agg(F.max("value").alias("value"))

@@ -9,6 +9,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from thoraxkit.functions import columns as C
 from thoraxkit.operators import entries as E
@@ -18,9 +19,10 @@ from thoraxkit.operators import splits as S
 from thoraxkit.operators import validation as VA
 from thoraxkit.operators.evaluation import attach_scalars
 from thoraxkit.operators.keys import merge_by_priority_column
+from thoraxkit.operators.ranking import with_position
 from thoraxkit.operators.upsert import read_entries, upsert_lines
 from thoraxkit.session import job_dir, materialize
-from thoraxkit.sources import files
+from thoraxkit.sources import files, headed_csv, versions
 from thoraxkit.sources.tables import read_metadata as _read_metadata
 from thoraxkit.sources.tables import table
 
@@ -40,6 +42,22 @@ def read_metadata(spark: SparkSession, base: str) -> DataFrame:
     return _read_metadata(spark, base)
 
 
+#: What a metadata file must have, in any order.
+CSV_COLUMNS = (
+    "line_id long, source_file string, image_index string, finding_labels string, follow_up long, patient_id long, "
+    "patient_age string, patient_gender string, view_position string, original_width int, original_height int, pixel_spacing double"
+)
+
+
+def load_metadata_csv(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """All headed metadata CSV files under ``folder`` as one typed table.
+
+    It is stored under ``output``, by default a new folder in the shared one, and beside it
+    the lines that were set aside, with their file and the reason.
+    """
+    return headed_csv.load_headed(spark, folder, StructType.fromDDL(CSV_COLUMNS), output or job_dir(spark, "metadata_csv"))[0]
+
+
 def dedupe_by_key(spark: SparkSession, base: str) -> DataFrame:
     """The last metadata line per trimmed image key."""
     cols = ["finding_labels", "patient_id", "patient_age", "patient_gender"]
@@ -122,7 +140,7 @@ def patient_history(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_patients_per_label(spark: SparkSession, base: str) -> DataFrame:
-    """Distinct patients per label from a sketch, exact for small counts."""
+    """Distinct patients per label."""
     return L.approx_patients_per_label(_studies(spark, base))
 
 
@@ -244,3 +262,48 @@ def log_malformed(findings: DataFrame, path: str) -> int:
 def patient_label_persistence(spark: SparkSession, base: str) -> DataFrame:
     """Per label: consecutive follow-up pairs where a finding persists or newly appears."""
     return L.label_persistence(_studies(spark, base))
+
+
+SPLIT_COLUMNS = "image_index string, finding_labels string, patient_id long, patient_age string, patient_gender string, line_id long, change string, split string"
+
+
+def _next_version(spark: SparkSession, before: DataFrame, lines: DataFrame, seed: int) -> DataFrame:
+    """The images of a version: those of the one ``before``, with the new ``lines`` worked in.
+
+    ``change`` says which were 'added' or 'changed'. Images stay on their side of the split.
+    """
+    compared = ["finding_labels", "patient_age", "patient_gender"]
+    fields = [*compared, "patient_id", "line_id"]
+    fresh = E.latest_studies(lines, fields).select("image_index", F.struct(*fields).alias("new"))
+    known = before.select("image_index", "split", F.struct(*fields).alias("old"))
+    merged = materialize(known.join(fresh, "image_index", "full"))
+    older = F.col("new").isNull() | (F.col("old.line_id") > F.col("new.line_id"))
+    same = older | F.struct(*[f"old.{c}" for c in compared]).eqNullSafe(F.struct(*[f"new.{c}" for c in compared]))
+    kept = merged.where(F.col("old").isNotNull()).select(
+        "image_index", F.when(older, F.col("old")).otherwise(F.col("new")).alias("row"), F.when(~same, "changed").alias("change"), "split"
+    )
+    ranked = with_position(S.hashed_order(merged.where(F.col("old").isNull()).select("image_index", F.col("new").alias("row")), "image_index", seed), ["_h", "image_index"])
+    side = F.when(F.col("_pos") * 5 < F.col("_n") + 5, "test").otherwise("train")
+    added = ranked.select("image_index", "row", F.lit("added").alias("change"), side.alias("split"))
+    return kept.unionByName(added).select("image_index", *[f"row.{c}" for c in fields], "change", "split")
+
+
+def versioned_splits(spark: SparkSession, base: str, output: str | None = None, seed: int = 42) -> DataFrame:
+    """Publish train and test sets anew after each day of metadata loads; one row per version.
+
+    A version has the latest line per image among all loaded by the end of its day. A fifth
+    of the images that are new in it, rounded up, join the test set for good. Versions are
+    added to those under ``output``, by default a new folder in the shared one. Days that
+    were published before are left alone.
+    """
+    prefix, schema = output or job_dir(spark, "versioned_splits"), StructType.fromDDL(SPLIT_COLUMNS)
+    lines = _se(spark, base)
+    day = F.to_date("loaded_at")
+    last = versions.published(spark, prefix).agg(F.max("version")).first()[0]
+    loaded = lines.where(day > F.lit(last).cast("date")) if last else lines
+    for row in loaded.select(day.alias("day")).distinct().orderBy("day").collect():
+        before = versions.read_versions(spark, prefix, schema) if last else spark.createDataFrame([], schema)
+        last = versions.publish(_next_version(spark, before, lines.where(day == F.lit(row.day)), seed), prefix, str(row.day))
+    sizes = [F.count_if(F.col(c) == value).alias(value) for c, value in (("change", "added"), ("change", "changed"), ("split", "train"), ("split", "test"))]
+    everything = versions.read_all_versions(spark, prefix, schema)
+    return everything.groupBy(F.col("version").cast("date").alias("version")).agg(F.count(F.lit(1)).alias("images"), *sizes)

@@ -5,8 +5,10 @@ from __future__ import annotations
 from datetime import datetime, timezone
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from thoraxkit.operators import entries as E
 from thoraxkit.operators import features as FE
@@ -226,22 +228,29 @@ def best_trial(spark: SparkSession, base: str) -> DataFrame:
     return t.groupBy("run_id").agg(win).select("run_id", *[F.col(f"w.{c}").alias(c) for c in cols])
 
 
-def run_history(spark: SparkSession, base: str) -> DataFrame:
-    """Per-epoch loss and accuracy side by side, with early-stop flags; appended per run."""
+HISTORY = "run_id string, trial_id int, epoch int, train_loss double, val_accuracy double, logged_at timestamp, stopped_early boolean"
+
+
+def run_history(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Loss and accuracy of every epoch side by side, and whether its trial stopped early.
+
+    Runs that the history under ``output`` lacks are added to it, and those it has are left
+    as they are. By default the history starts in a new folder in the shared one. Returns
+    all of it.
+    """
+    path = (output or job_dir(spark, "run_history")) + "/runs"
     logs = table(spark, base, "tuning_trials").dropDuplicates(["run_id", "trial_id", "epoch", "metric"])
     per_epoch = logs.groupBy("run_id", "trial_id", "epoch").agg(
         F.max(F.when(F.col("metric") == "train_loss", F.col("value"))).alias("train_loss"),
         F.max(F.when(F.col("metric") == "val_accuracy", F.col("value"))).alias("val_accuracy"),
         F.max("logged_at").alias("logged_at"),
-        F.max("epochs").alias("_epochs"),
-    )
-    last = logs.groupBy("run_id", "trial_id").agg(F.max("epoch").alias("_last"), F.max("epochs").alias("_planned"))
-    out = per_epoch.join(last, ["run_id", "trial_id"]).select(
-        "run_id", "trial_id", "epoch", "train_loss", "val_accuracy", "logged_at",
-        (F.col("_last") < F.col("_planned")).alias("stopped_early"),
-    )
-    path = job_dir(spark, "run_history")
-    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path)
-    return spark.read.parquet(path).select(
-        "run_id", "trial_id", "epoch", "train_loss", "val_accuracy", "logged_at", "stopped_early"
     )
+    last = logs.groupBy("run_id", "trial_id").agg((F.max("epoch") < F.max("epochs")).alias("stopped_early"))
+    epochs = per_epoch.join(last, ["run_id", "trial_id"]).select(*StructType.fromDDL(HISTORY).names)
+    try:
+        epochs = epochs.join(spark.read.schema(HISTORY).parquet(path).select("run_id").distinct(), "run_id", "left_anti")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    epochs.write.mode("append").partitionBy("run_id").parquet(path)
+    return spark.read.schema(HISTORY).parquet(path)

@@ -14,7 +14,7 @@ from thoraxkit.operators import splits as S
 from thoraxkit.operators import validation as VA
 from thoraxkit.operators.keys import first_per_key
 from thoraxkit.plans.metadata_jobs import log_malformed
-from thoraxkit.session import job_dir
+from thoraxkit.session import job_dir, materialize
 from thoraxkit.sources import files, store
 from thoraxkit.sources.tables import table
 
@@ -164,14 +164,16 @@ def stored_images(spark: SparkSession, base: str) -> DataFrame:
     return first_per_key(_fetched_ok(spark, base).select("relpath", "md5"), "relpath", "md5")
 
 
-def export_files(spark: SparkSession, base: str) -> DataFrame:
-    """One file per stored image under <split>/<image_index>; unsafe keys reported."""
-    rows = _fetched_ok(spark, base).join(
-        _holdout_of_ingest(spark, base).withColumnRenamed("image_index", "relpath"), "relpath"
-    ).withColumnRenamed("relpath", "image_index")
-    root = job_dir(spark, "export")
-    files.rejected_keys(rows).write.mode("overwrite").parquet(f"{root}/_rejected")
-    return files.export_files(rows, f"{root}/files")
+def export_files(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """One file per stored image under ``output``/files/<split>; keys that can't be file names are listed beside it.
+
+    ``output`` is by default a new folder in the shared one.
+    """
+    split = _holdout_of_ingest(spark, base).withColumnRenamed("image_index", "relpath")
+    rows = stored_images(spark, base).join(split, "relpath").withColumnRenamed("relpath", "image_index")
+    root = output or job_dir(spark, "export")
+    files.rejected_keys(rows).write.mode("overwrite").parquet(f"{root}/rejected")
+    return files.export_files(with_content(spark, base, rows), f"{root}/files")
 
 
 def build_requests(spark: SparkSession, base: str) -> DataFrame:
@@ -220,17 +222,17 @@ def pixel_range(spark: SparkSession, base: str) -> DataFrame:
     return I.pixel_range(_gray(spark, base))
 
 
-def check_grayscale(spark: SparkSession, base: str) -> DataFrame:
-    """Stored images that are not 8-bit grayscale or do not decode (findings written)."""
-    found = I.check_grayscale(_t(spark, base, "image_objects").select("object_md5", "content"))
-    return files.write_parquet(found, job_dir(spark, "grayscale_findings"))
-
+def check_grayscale(spark: SparkSession, base: str, output: str | None = None, strict: bool = False) -> DataFrame:
+    """Stored images that are not 8-bit grayscale or do not decode.
 
-def grayscale_gate(spark: SparkSession, base: str) -> DataFrame:
-    """The blocking form used by the pipeline: write findings, then fail if any exist."""
-    found = check_grayscale(spark, base)
-    VA.fail_if_any(found, "grayscale check")
-    return found
+    They are written under ``output``, by default a new folder in the shared one. With
+    ``strict`` the job then fails if there are any.
+    """
+    found = I.check_grayscale(_t(spark, base, "image_objects").select("object_md5", "content"))
+    written = files.write_parquet(found, output or job_dir(spark, "grayscale_findings"))
+    if strict:
+        VA.fail_if_any(written, "grayscale check")
+    return written
 
 
 def check_dimensions(spark: SparkSession, base: str) -> DataFrame:
@@ -286,6 +288,8 @@ def validate_dataset(spark: SparkSession, base: str) -> DataFrame:
     from thoraxkit.plans.metadata_jobs import validate_expectations
 
     data, rejects = ingested(spark, base)
+    # Every check reads the ingested rows; only those of images need the bytes.
+    data, rejects = materialize(data.drop("content")), materialize(rejects)
     vocab = C.vocab_array()
     labels = data.select("image_index", "labels")
     bad_labels = labels.select(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -40,12 +41,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     if root:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(root)
-        return str(root).rstrip("/")
+        # The context names a local folder as a URI with a single slash.
+        return re.sub("^file:(?=/[^/])", "", str(root)).rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
     root = tempfile.mkdtemp(prefix="thoraxkit-")
     sc.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
     return root
 
 

@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thoraxkit.sources.files import file_system
+
 MEMBER_SCHEMA = "shard string, name string, content binary"
 
 
@@ -23,7 +25,8 @@ def _extract(batch_rows: int):
         for pdf in batches:
             for path in pdf["path"]:
                 rows = []
-                with tarfile.open(path, "r:*") as tf:
+                system, at = file_system(path)
+                with system.open_input_file(at) as shard, tarfile.open(fileobj=shard, mode="r:*") as tf:
                     for member in tf:
                         if not member.isfile():
                             continue

@@ -8,15 +8,17 @@ after every task succeeded.
 
 from __future__ import annotations
 
-import os
 import re
+import uuid
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from thoraxkit.functions.columns import strip_ws
+from thoraxkit.sources import versions
 
 
 def list_literal(c) -> "F.Column":
@@ -94,17 +96,20 @@ def read_expectations(spark: SparkSession, path: str) -> DataFrame:
 
 
 def publish_splits(df: DataFrame, prefix: str, split: str = "split") -> DataFrame:
-    """Write Parquet partitioned by split under one prefix, replacing earlier output.
+    """Publish Parquet partitioned by split under one prefix in place of what was there.
 
-    Returns the written table read back, so reports describe what landed.
+    Returns the written table read back, so reports describe what landed. If a run fails,
+    the splits published before stay current; see ``versions`` for how to read them.
     """
-    # Static: splits that aren't written again go too.
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").option("compression", "zstd")
-    writer.partitionBy(split).parquet(prefix)
-    return df.sparkSession.read.schema(df.schema).parquet(prefix)
+    version = versions.publish(df, prefix, partition_by=[split])
+    return versions.read_versions(df.sparkSession, prefix, df.schema, version)
 
 
-_SAFE = re.compile(r"[/\\]")
+def file_system(address: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or URI, as tasks can open it, and the path on it."""
+    if address.startswith("/"):
+        return fs.LocalFileSystem(), address
+    return fs.FileSystem.from_uri(re.sub("^file:/(?=[^/])", "file:///", address))
 
 
 def key_is_safe(key) -> "F.Column":
@@ -112,37 +117,35 @@ def key_is_safe(key) -> "F.Column":
     return k.isNotNull() & ~k.rlike(r"[/\\]") & ~k.isin(".", "..") & (k != "")
 
 
-def export_files(df: DataFrame, root: str, key: str = "image_index", split: str = "split",
-                 content: str = "content") -> DataFrame:
+def export_files(df: DataFrame, root: str, key: str = "image_index", split: str = "split", content: str = "content") -> DataFrame:
     """Write each row's bytes to ``root/<split>/<key>`` and report the files written.
 
-    Each task writes its own rows through a temporary name and an atomic
-    rename, so a retried task or a re-run rewrites the same files with the
-    same bytes. Rows without content and unsafe keys are not written.
-    ``root`` must be a folder every executor can reach.
+    Each task writes its own rows under temporary names and then renames them, so a retried
+    task or another run gives the same files with the same bytes. Rows without content and
+    those whose key or split can't be a file name are not written. ``root`` may be on any
+    file system that Arrow can open: a shared folder, HDFS or an object store.
     """
-    ok = df.where(key_is_safe(key) & F.col(content).isNotNull() & F.col(split).isNotNull())
+    ok = df.where(key_is_safe(key) & key_is_safe(split) & F.col(content).isNotNull())
     ok = ok.select(F.col(split).alias("split"), F.col(key).alias("image_index"), F.col(content).alias("content"))
 
     def write(batches):
-        for pdf in batches:
+        system, folder = file_system(root)
+        made = set()
+        for batch in batches:
             sizes = []
-            for sp, k, data in zip(pdf["split"], pdf["image_index"], pdf["content"]):
-                if _SAFE.search(sp) or sp in (".", ".."):
-                    sizes.append(-1)
-                    continue
-                folder = os.path.join(root, sp)
-                os.makedirs(folder, exist_ok=True)
-                target = os.path.join(folder, k)
-                tmp = f"{target}.tmp-{os.getpid()}"
-                with open(tmp, "wb") as fh:
-                    fh.write(bytes(data))
-                os.replace(tmp, target)
-                sizes.append(os.path.getsize(target))
-            yield pd.DataFrame({"split": pdf["split"], "image_index": pdf["image_index"], "bytes": sizes})
-
-    written = ok.mapInPandas(write, "split string, image_index string, bytes long")
-    return written.where(F.col("bytes") >= 0)
+            for side, name, data in zip(batch["split"], batch["image_index"], batch["content"]):
+                if side not in made:
+                    system.create_dir(f"{folder}/{side}", recursive=True)
+                    made.add(side)
+                target = f"{folder}/{side}/{name}"
+                written = f"{target}.{uuid.uuid4().hex}"
+                with system.open_output_stream(written) as out:
+                    out.write(bytes(data))
+                system.move(written, target)
+                sizes.append(system.get_file_info(target).size)
+            yield pd.DataFrame({"split": batch["split"], "image_index": batch["image_index"], "bytes": sizes})
+
+    return ok.mapInPandas(write, "split string, image_index string, bytes long")
 
 
 def rejected_keys(df: DataFrame, key: str = "image_index") -> DataFrame:
