@@ -53,6 +53,11 @@ def test_groups_match_all_pairs(spark):
             for _ in range(chance.randint(0, 5)):
                 copy[chance.randrange(len(copy))] = chance.choice(vocabulary)
             texts.append(" ".join(copy))
+    # A group that drifts: only neighbours are similar enough, and many others nearly are.
+    words = chance.choices(vocabulary, k=200)
+    for _ in range(90):
+        words[chance.randrange(len(words))] = chance.choice(vocabulary)
+        texts.append(" ".join(words))
     # Odd texts: none, blank, short ones that are equal but for case, and exact copies.
     texts += [None, "", " \n", "Two words", "two\tWORDS", "two words more", texts[0].upper(), texts[0]]
     order = list(range(len(texts)))
