@@ -7,8 +7,8 @@ the end and picks each piece by its part of that weight, which draws a whole
 segmentation in proportion to the product of its pieces' weights.
 
 No piece crosses the start of a word, so the lattice is a chain of words. The
-forward pass runs once per distinct word, and the backward walks of all words of a
-batch take their steps together. Random numbers depend on the row's key, the word's
+forward pass runs once per distinct word, and its results are kept for the texts
+that follow. The backward walks of all words of a batch take their steps together. Random numbers depend on the row's key, the word's
 place and the step only, so neither the order of rows nor their batches change a
 segmentation.
 
@@ -36,6 +36,12 @@ SPACE = "▁"
 WORD = re.compile(r" +[^ \n]*|[^ \n]+|\n")
 CHUNK_CHARS = 1 << 19
 CHUNK_ROWS = 256
+#: Positions of words whose ways are kept for the next batches.
+KEPT_POSITIONS = 1 << 20
+
+
+#: The key of each way, its piece and the position before it, and for each position its first way.
+Ways = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -101,6 +107,9 @@ class Lattice:
             if is_byte:
                 self.byte_pieces[surface[0]] = i
         self.log_weights = np.log(np.array(vocabulary.weights))
+        self.known: dict[str, int] = {}
+        self.kept: Ways = np.zeros(0), np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.positions = 0
 
     def _ways(self, data: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, length and piece of every way; ``left`` counts the bytes to the end of the word."""
@@ -130,13 +139,13 @@ class Lattice:
         pieces.append(self.byte_pieces[data[single]])
         return np.concatenate(starts), np.concatenate(sizes), np.concatenate(pieces)
 
-    def forward(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The last position of each word, and the ways into all positions.
+    def forward(self, words: Sequence[str]) -> tuple[np.ndarray, Ways]:
+        """The last position of each of the distinct ``words``, and the ways into all positions.
 
         A way has a key, a piece and the position before it, -1 at the start of a
         word. Its key is the position it leads to, less 1, plus the share that it and
-        the ways before it have of the position's weight. Keys ascend, so a search for
-        the position less 1 plus a random number picks a way by its share.
+        the ways before it have of the position's weight. Keys ascend, so the first one
+        above the position less 1 plus a random number picks a way by its share.
         """
         spelled = [w.encode() for w in words]
         sizes = np.array([len(w) for w in spelled], dtype=np.int64)
@@ -170,7 +179,27 @@ class Lattice:
         keys = end - 1 + (share - before) / np.repeat(np.diff(share[lasts], prepend=0.0), ways)
         is_start = np.zeros(len(reached), dtype=bool)
         is_start[base] = True
-        return base + sizes, keys, piece, np.where(is_start[start], -1, start)
+        firsts = np.concatenate([[0], np.cumsum(np.bincount(end, minlength=len(reached)))[:-1]])
+        return base + sizes, (keys, piece, np.where(is_start[start], -1, start), firsts)
+
+    def _ends(self, words: Sequence[str]) -> tuple[np.ndarray, Ways]:
+        """The last position of each word, and the ways into all positions, those of kept words first.
+
+        New words are kept as long as there is room. The common ones come early.
+        """
+        ends = np.array([self.known.get(w, -1) for w in words], dtype=np.int64)
+        new = np.flatnonzero(ends < 0)
+        if not len(new):
+            return ends, self.kept
+        last, (keys, piece, before, firsts) = self.forward([words[i] for i in new])
+        ends[new] = last + self.positions
+        found = keys + self.positions, piece, np.where(before < 0, before, before + self.positions), firsts + len(self.kept[0])
+        ways = tuple(np.concatenate(both) for both in zip(self.kept, found))
+        if self.positions + last[-1] < KEPT_POSITIONS:
+            self.known.update(zip((words[i] for i in new), ends[new].tolist()))
+            self.kept = ways
+            self.positions += int(last[-1]) + 1
+        return ends, ways
 
     def sample(self, texts: Sequence[str], keys: np.ndarray) -> list[np.ndarray]:
         """Draw a segmentation for each text, by the 64-bit key of its row."""
@@ -179,15 +208,22 @@ class Lattice:
         words = [[number.setdefault(w, len(number)) for w in WORD.findall(" " + t)] if t else [] for t in texts]
         if not number:
             return [np.zeros(0, np.int32) for _ in texts]
-        last, ways, piece, before = self.forward(list(number))
         counts = np.array([len(w) for w in words])
-        position = last[np.concatenate([np.array(w, dtype=np.int64) for w in words])]
+        spoken = np.concatenate([np.array(w, dtype=np.int64) for w in words])
+        last, (ways, piece, before, firsts) = self._ends(list(number))
+        position = last[spoken]
         place = np.arange(len(position)) - np.repeat(np.cumsum(counts) - counts, counts)
         draws = mix(np.repeat(keys, counts) + mix(place.astype(np.uint64) + np.uint64(1)))
         walking, steps, length = np.arange(len(position)), [], np.zeros(len(position), dtype=np.int64)
         while len(walking):
             random = mix(draws[walking] + np.uint64(len(steps) + 1)) >> np.uint64(32)
-            way = np.searchsorted(ways, position - 1 + random.astype(np.float64) / (1 << 32), side="right")
+            wanted = position - 1 + random.astype(np.float64) / (1 << 32)
+            # A position has few ways, so trying them in turn beats a search among all.
+            way = firsts[position]
+            beyond = np.flatnonzero(ways[way] <= wanted)
+            while len(beyond):
+                way[beyond] += 1
+                beyond = beyond[ways[way[beyond]] <= wanted[beyond]]
             steps.append((walking, piece[way]))
             length[walking] += 1
             position = before[way]
