@@ -19,12 +19,11 @@ MESSAGES = [
 
 
 def test_replies_follow_what_they_quote(spark):
-    rows = link_quotations(spark.createDataFrame([(*m, "x") for m in MESSAGES], "message_id long, sent_at long, text string, path string")).collect()
-    assert {r.message_id: r.path for r in rows} == {
-        10: [10], 11: [10, 11], 12: [10, 11, 12], 13: [10, 13], 14: [14], 15: [15], 16: [14, 16], 9: [9],
+    rows = link_quotations(spark.createDataFrame([(*m, "x") for m in MESSAGES], "message_id long, sent_at long, text string, position string")).collect()
+    assert {r.message_id: (r.conversation_id, r.parent_id, r.position) for r in rows} == {
+        10: (10, None, 0), 11: (10, 10, 1), 12: (10, 11, 2), 13: (10, 10, 1), 14: (14, None, 0), 15: (15, None, 0), 16: (14, 14, 1), 9: (9, None, 0),
     }
     assert {r.message_id: r.text for r in rows if r.message_id in (12, 13)} == {12: "Good.", 13: "Then Thursday."}
-    assert all(r.parent_id == (r.path[-2] if len(r.path) > 1 else None) and r.conversation_id == r.path[0] for r in rows)
 
 
 def test_equal_answers_in_long_conversations(spark):
@@ -36,11 +35,19 @@ def test_equal_answers_in_long_conversations(spark):
             quotes = ["> " * k + turns[t - k] for k in range(1, min(t, 3) + 1)]
             rows.append((c + t, c + t, "\n".join([turn, *quotes])))
     linked = link_quotations(spark.createDataFrame(rows, "message_id long, sent_at long, text string")).collect()
-    assert {r.message_id: r.path for r in linked} == {c + t: list(range(c, c + t + 1)) for c in (0, 100) for t in range(8)}
+    assert {r.message_id: (r.conversation_id, r.parent_id, r.position) for r in linked} == {c + t: (c, c + t - 1 if t else None, t) for c in (0, 100) for t in range(8)}
+
+
+def test_a_conversation_of_ten_thousand_turns(spark):
+    rows = [(t, t, f"Turn {t}" + (f"\n> Turn {t - 1}" if t else "")) for t in range(10_000)]
+    linked = link_quotations(spark.createDataFrame(rows, "message_id long, sent_at long, text string"))
+    assert linked.where("conversation_id = 0 and position = message_id").count() == 10_000
 
 
 def test_levels():
     assert parse("a\n> b\n> > c\n>>c2\n\nd") == ("a\n\nd", [(0, "a"), (1, "b"), (2, "c c2"), (0, "d")])
+    # A form feed ends no line, so what follows it is still quoted.
+    assert parse("> first\x0csecond part\nmy answer")[0] == "my answer"
 
 
 def test_odd_rows(spark):

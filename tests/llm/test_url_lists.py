@@ -33,6 +33,8 @@ CAPTURES = [
     (12, None, 2, False),
     (13, "", 2, False),
     (14, "no url", 2, False),
+    (16, "http://bad.example/fine/" + "a/" * 40_000, 25, False),
+    (17, "http://bad.example/" + "a/" * 40_000, 25, True),
 ]
 
 
@@ -41,7 +43,7 @@ def test_captures_are_judged_at_their_time(spark):
     rows = [(i, url, _day(day), "x") for i, url, day, _ in CAPTURES] + [(15, "http://bad.example/", None, "x")] * 2
     captures = spark.createDataFrame(rows, "page_id long, url string, fetched_at timestamp, place string")
     got = judge_captures(captures, entries).collect()
-    assert sorted((r.page_id, r.blocked) for r in got) == [*((i, blocked) for i, _, _, blocked in CAPTURES), (15, False), (15, False)]
+    assert sorted((r.page_id, r.blocked) for r in got) == sorted([*((i, blocked) for i, _, _, blocked in CAPTURES), (15, False), (15, False)])
     by_id = {r.page_id: r for r in got}
     assert (by_id[2].listed_from, by_id[2].listed_until, by_id[5].listed_until) == (_day(5), _day(10), None)
     assert judge_captures(captures.limit(0), entries).count() == 0

@@ -1,5 +1,5 @@
 """Operators that prepare text and vector corpora for training language models.
 
-Each module holds one operator that takes and returns DataFrames; ``jobs`` and
-``corpus_jobs`` apply them to the tables of a folder.
+Each module holds one operator that takes and returns DataFrames; ``corpus_jobs``
+applies them to the tables of a folder.
 """

@@ -7,8 +7,8 @@ hashed, and a join finds the earliest message that wrote them itself. Taking the
 quotes away leaves each message's own words, placed in its conversation.
 
 A passage has one origin, so the join gives at most one row per quotation, however
-common its text is. Conversations are never gathered: a message's place is the path
-of messages that leads to it.
+common its text is. Conversations are never gathered: each message gets the one it
+answers, the one that began it all, and its position in between.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from thoraxkit.session import checkpoint_root
 MARKS = re.compile(r"(?:>[ \t]?)*")
 #: The line that mail programs put before a quotation.
 INTRODUCTION = re.compile(r"^(On\b.*\bwrote|Am\b.*\bschrieb.*|Le\b.*\ba écrit|El\b.*\bescribió)\s?:\s*$")
-RESULTS = ("conversation_id", "parent_id", "path")
+RESULTS = ("conversation_id", "parent_id", "position")
 
 Paragraph = tuple[int, str]
 
@@ -35,13 +35,14 @@ Paragraph = tuple[int, str]
 def parse(text: str) -> tuple[str, list[Paragraph]]:
     """A message's own words, and its paragraphs with their quote levels.
 
+    Only line feeds end a line: other signs of that kind don't get quote marks after them.
     Paragraphs are compared by their words alone, so their line breaks, white space
     and the case of letters may differ.
     """
     own: list[str] = []
     paragraphs: list[Paragraph] = []
     level, words = 0, []
-    for line in text.splitlines():
+    for line in text.split("\n"):
         marks = MARKS.match(line).group()
         depth, body = marks.count(">"), line[len(marks) :]
         introduces = INTRODUCTION.match(body)
@@ -117,38 +118,37 @@ def _parsed(messages: DataFrame) -> DataFrame:
     return messages.select("id", "sent", "text").mapInArrow(run, schema)
 
 
-def _paths(parents: DataFrame) -> DataFrame:
-    """``id`` and ``path`` from the root, by doubling the known part of all open paths.
+def _places(parents: DataFrame) -> DataFrame:
+    """``id``, ``parent``, the ``root`` of the conversation and the ``position`` in it.
 
-    ``top`` is the message before the known part. Paths that have reached their root
-    are set aside, so a round costs as much as there are longer ones.
+    Every message knows an earlier one, ``root``, and how far it is away. In each round it
+    goes on by what that one knows, so the distance doubles. Messages that have reached
+    their root are set aside, and a round costs as much as there are others.
     """
-    known = parents.select("id", F.col("parent").alias("top"), F.array("id").alias("path")).checkpoint()
-    done, unfinished = known.where(F.col("top").isNull()), known.where(F.col("top").isNotNull())
-    while not unfinished.isEmpty():
-        upper = done.unionByName(unfinished)
-        upper = upper.select(F.col("id").alias("top"), F.col("top").alias("next"), F.col("path").alias("before"))
-        known = (
-            unfinished.join(upper, "top")
-            .select("id", F.col("next").alias("top"), F.concat("before", "path").alias("path"))
-            .checkpoint()
-        )
-        done, unfinished = done.unionByName(known.where(F.col("top").isNull())), known.where(F.col("top").isNotNull())
-    return done.select("id", "path")
+    first = F.col("parent").isNull()
+    known = parents.select("id", "parent", F.coalesce("parent", "id").alias("root"), F.when(first, 0).otherwise(1).cast("long").alias("position"), first.alias("done")).checkpoint()
+    done, open_ones = known.where("done"), known.where("not done")
+    while not open_ones.isEmpty():
+        upper = done.unionByName(open_ones).select(F.col("id").alias("root"), F.col("root").alias("next"), F.col("position").alias("further"), F.col("done").alias("ended"))
+        stepped = open_ones.join(upper, "root").select("id", "parent", F.col("next").alias("root"), (F.col("position") + F.col("further")).alias("position"), F.col("ended").alias("done"))
+        known = stepped.checkpoint()
+        done, open_ones = done.unionByName(known.where("done")), known.where("not done")
+    return done.drop("done")
 
 
 def link_quotations(
     messages: DataFrame, id_col: str = "message_id", text_col: str = "text", sent_col: str = "sent_at"
 ) -> DataFrame:
-    """``messages`` without quotations, with ``conversation_id``, ``parent_id`` and ``path``.
+    """``messages`` without quotations, with ``conversation_id``, ``parent_id`` and ``position``.
 
     A message answers the earlier one that it quotes whole. Quotes inside the quotation
     may be cut off at any depth; the message that agrees with it to the greatest depth
     counts. Else it is the one whose words are quoted at the lowest level, and of those
     the one quoted most. If the
     answered message is missing, deeper quotes lead to the one before it. Of several
-    messages with the same words the earliest is the original. ``path`` holds the ids
-    from the first message to this one: sorted by it, replies follow what they answer.
+    messages with the same words the earliest is the original. A conversation has the id
+    of its first message, and ``position`` counts the messages that lead from there to this
+    one: sorted by it, replies follow what they answer.
 
     Messages that quote nothing known start a conversation. Null texts become empty.
     Messages without an id or time can't be linked and start conversations too; an id
@@ -180,16 +180,11 @@ def link_quotations(
         .groupBy("id")
         .agg(F.min_by("parent", F.struct("level", -F.col("size"), "parent_sent", "parent")).alias("parent"))
     )
-    paths = _paths(known.select("id").join(parents, "id", "left"))
-    results = {
-        "conversation_id": F.get("path", F.lit(0)),
-        "parent_id": F.when(F.size("path") > 1, F.get("path", F.size("path") - 2)),
-        "path": F.col("path"),
-    }
+    places = _places(known.select("id").join(parents, "id", "left"))
+    results = {"conversation_id": F.coalesce("root", "id"), "parent_id": F.col("parent"), "position": F.coalesce("position", F.lit(0))}
     return (
         _own_words(rows)
-        .join(paths, "id", "left")
-        .withColumn("path", F.coalesce("path", F.array("id")))
+        .join(places, "id", "left")
         .select(
             *[F.col("text").alias(c) if c == text_col else F.col("row").getField(c).alias(c) for c in kept],
             *[value.alias(name) for name, value in results.items()],

@@ -6,7 +6,7 @@ Entries thus become validity intervals, and each capture is joined to those that
 cover its URL and its time of fetching.
 
 A URL is covered by its host and the domains above it, each with every folder of its
-path. These places are joined by equality. The intervals of a place don't overlap, so
+path, as deep as any entry goes. These places are joined by equality. The intervals of a place don't overlap, so
 a capture gets one row per listed place at most, even on the most common host.
 """
 
@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from thoraxkit.session import checkpoint_root
+
 RESULTS = ("blocked", "listed_place", "listed_from", "listed_until")
 
 
@@ -34,17 +36,22 @@ def place(pattern: Column) -> Column:
     return F.when(host != "", F.concat(host, F.lit("/"), path))
 
 
-def places(url: Column) -> Column:
-    """All places that cover ``url``: domains from the host upwards, with all parts of the path."""
+def places(url: Column, levels: int) -> Column:
+    """All places that cover ``url``: domains from the host upwards, with the page and its folders.
+
+    Folders deeper than ``levels`` are left out.
+    """
     host, path = _host_and_path(url)
-    labels, parts = F.split(host, r"\."), F.split(path, "/")
+    labels = F.split(host, r"\.")
     address = host.rlike(r"^[\d.]+$|^\[")
     domains = F.when(address, F.array(host)).otherwise(
         F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     )
+    depth = F.least(F.length(path) - F.length(F.replace(path, F.lit("/"))), F.lit(levels))
+    above = F.split(path, "/", levels + 1)
     folders = F.transform(
-        F.sequence(F.lit(0), F.size(parts) - 1),
-        lambda i: F.when(i == 0, F.lit("")).otherwise(F.concat(F.array_join(F.slice(parts, F.lit(1), i), "/"), F.lit("/"))),
+        F.sequence(F.lit(0), depth),
+        lambda i: F.when(i == 0, F.lit("")).otherwise(F.concat(F.array_join(F.slice(above, F.lit(1), i), "/"), F.lit("/"))),
     )
     covering = F.array_distinct(F.concat(folders, F.array(path)))
     return F.when(host != "", F.flatten(F.transform(domains, lambda d: F.transform(covering, lambda p: F.concat(d, F.lit("/"), p)))))
@@ -81,14 +88,19 @@ def judge_captures(
     results are replaced.
     """
     kept = [c for c in captures.columns if c not in RESULTS]
+    checkpoint_root(captures.sparkSession)
+    # Stored apart from the join: so adaptive execution can split a place with very many captures.
+    listed = validity(entries).checkpoint()
+    deepest = F.max(F.length("place") - F.length(F.replace("place", F.lit("/"))))
+    levels = max(0, (listed.agg(deepest).first()[0] or 1) - 1)
     keys = [F.col(id_col).alias("_id"), F.col(url_col).alias("_url"), F.col(time_col).alias("_time")]
     asked = captures.select(*keys).where(F.col("_url").isNotNull() & F.col("_time").isNotNull()).distinct()
     # One number stands for the three columns, of which the id may be null.
-    asked = asked.select(F.xxhash64("_id", "_url", "_time").alias("_key"), "_time", F.explode(places(F.col("_url"))).alias("place"))
+    asked = asked.select(F.xxhash64("_id", "_url", "_time").alias("_key"), "_time", F.explode(places(F.col("_url"), levels)).alias("place"))
     in_force = (F.col("_time") >= F.col("listed_from")) & (F.col("listed_until").isNull() | (F.col("_time") < F.col("listed_until")))
     host_length = F.length(F.substring_index("place", "/", 1))
     decided = (
-        asked.join(validity(entries), "place")
+        asked.join(listed, "place")
         .where(in_force)
         .groupBy("_key")
         .agg(
