@@ -10,11 +10,10 @@ Two steps find the links among the candidates of a band:
 1. Everyone is compared with one leader of the band. In a group of real copies
    this links nearly all of them at the price of one comparison each.
 2. Where a band still has documents of several components, all members outside
-   its largest component look for links to the other components. Their signatures
-   are compared with those of all members, in blocks of bounded size, and each
-   member has its likeliest candidate confirmed first. That mostly merges the
-   components, and pairs within one need no look. Members with candidates left go
-   on behind the last one tried, with more of them at a time.
+   its largest component are compared with all members, in blocks of bounded
+   size. A group of near copies can have very many pairs that are almost similar
+   enough. So pairs are confirmed right in their block, and only links that join
+   two components leave it.
 
 All links are confirmed on the full shingle sets. What remains is the chance that
 two similar documents share no band or have too few equal minima to be compared:
@@ -28,9 +27,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, BooleanType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, BooleanType, LongType, StructField, StructType
 
 from thoraxkit.llm.components import components
 from thoraxkit.llm.hashing import minima, mix
@@ -39,11 +38,11 @@ from thoraxkit.session import checkpoint_root
 
 ROWS = 8
 BANDS = 36
+#: Documents, and bytes of their texts, that stand in one row or column of blocks.
 BLOCK = 256
+BLOCK_BYTES = 1 << 24
 #: Deviations that an estimate from the minima may lie below the threshold.
 SLACK = 6.0
-#: Where a candidate stands: by minima that differ, then by a hash of its id.
-PLACE = StructType([StructField("misses", IntegerType()), StructField("number", LongType())])
 
 
 def _sketch(docs: DataFrame, width: int) -> DataFrame:
@@ -117,103 +116,94 @@ def _alike(percent: int):
     return alike
 
 
-def _open_bands(members: DataFrame) -> DataFrame:
-    """``members`` of bands that hold several components; those outside the largest one ``asks``.
+def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows that come in order of their ``block``, never with a part of one only."""
+    held = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        rows = pa.Table.from_batches([*held, batch])
+        block = rows.column("block").to_numpy()
+        cut = int(np.searchsorted(block, block[-1]))
+        if cut:
+            yield rows.slice(0, cut)
+        held = rows.slice(cut).to_batches()
+    if held:
+        yield pa.Table.from_batches(held)
 
-    Of any two members in different components at least one asks, however the components
-    merge later on. ``members`` has band, slice, id and component.
+
+def _common(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """How many elements each of the sets ``others`` shares with the set ``one``. None is empty."""
+    every = np.concatenate(others)
+    place = np.minimum(np.searchsorted(one, every), len(one) - 1)
+    starts = np.cumsum([0, *(len(o) for o in others[:-1])])
+    return np.add.reduceat((one[place] == every).astype(np.int64), starts)
+
+
+def _across_components(members: DataFrame, percent: int, width: int) -> DataFrame:
+    """Links (u, v) that join the components of each band as far as its members are similar.
+
+    ``members`` has band, slice, id, signature, component and text.
     """
-    sizes = members.groupBy("band", "slice", "component").agg(F.count(F.lit(1)).alias("n"))
+    sizes = members.groupBy("band", "slice", "component").agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("text")).alias("bytes"))
+    blocks = F.ceil(F.greatest(F.sum("n") / BLOCK, F.sum("bytes") / BLOCK_BYTES))
     bands = (
         sizes.groupBy("band", "slice")
-        .agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("parts"))
+        .agg(blocks.alias("m"), F.max_by("component", F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("parts"))
         .where(F.col("parts") > 1)
+        .drop("parts")
     )
-    return members.join(bands, ["band", "slice"]).select("band", "slice", "id", (F.col("component") != F.col("main")).alias("asks"))
-
-
-def _likeliest(members: DataFrame, percent: int, take: int) -> DataFrame:
-    """The next ``take`` candidates ``v`` of every asking ``u``, likeliest first.
-
-    ``members`` has band, slice, id, n_shingles, signature, component, asks and how far
-    their candidates were tried, ``tried``. Candidates are in another component. Their
-    ``place`` orders them by equal minima, and equal ones by a hash of their id.
-    """
-    sizes = members.groupBy("band", "slice").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("m"), F.ceil(F.count_if("asks") / BLOCK).alias("n"))
-    number = F.xxhash64("id")
-    rows = members.join(sizes.where(F.col("n") > 0), ["band", "slice"]).withColumn("number", number)
-    fields = ["band", "slice", "id", "n_shingles", "signature", "component", "number", "tried"]
-    # A member stands in one block of members and meets every block of those that ask.
-    as_member = rows.select(*fields, F.lit(False).alias("asks"), F.pmod("number", "m").alias("i"), F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("j"))
-    as_asking = rows.where("asks").select(*fields, "asks", F.explode(F.sequence(F.lit(0), F.col("m") - 1)).alias("i"), F.pmod("number", "n").alias("j"))
-    listed = ("asks", "id", "n_shingles", "signature", "component", "number", "tried")
-    blocks = as_member.unionByName(as_asking).groupBy("band", "slice", "i", "j").agg(F.collect_list(F.struct(*listed)).alias("rows"))
+    rows = members.join(bands, ["band", "slice"]).withColumn("own", F.pmod(F.xxhash64("id"), "m"))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("m") - 1))
+    fields = ["band", "slice", "id", "signature", "component", "text"]
+    # A member stands in one row of blocks and those outside the largest component in one column.
+    as_member = rows.select(*fields, F.lit(False).alias("asks"), F.col("own").alias("i"), every.alias("j"))
+    as_outsider = rows.where(F.col("component") != F.col("main")).select(*fields, F.lit(True).alias("asks"), every.alias("i"), F.col("own").alias("j"))
+    placed = as_member.unionByName(as_outsider).withColumn("block", F.xxhash64("band", "slice", "i", "j"))
     least = _least_matches(percent)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bounds = batch.column(1).offsets.to_numpy()
-            band = batch.column(0).to_numpy()
-            asks, ids, n, signature, component, number, tried = batch.column(1).values.flatten()
-            asks = asks.to_numpy(zero_copy_only=False)
-            n, number = n.to_numpy(), number.to_numpy()
-            signature = np.frombuffer(b"".join(signature.to_pylist()), np.uint8).reshape(len(n), -1)
-            component = component.dictionary_encode().indices.to_numpy()
-            misses, after = (tried.field(i).to_numpy() for i in (0, 1))
-            found: list[np.ndarray] = []
-            for k in range(len(batch)):
-                at = np.arange(bounds[k], bounds[k + 1])
-                left, right = at[asks[at]], at[~asks[at]]
-                for one in left:
+        for rows in _whole_blocks(batches):
+            bounds = np.flatnonzero(np.diff(rows.column("block").to_numpy(), prepend=0, append=0))
+            bounds = np.unique([0, *bounds, len(rows)])
+            band, asks = (rows.column(c).to_numpy() for c in ("band", "asks"))
+            ids, texts = (rows.column(c).combine_chunks() for c in ("id", "text"))
+            component = rows.column("component").combine_chunks().dictionary_encode().indices.to_numpy().copy()
+            signature = np.frombuffer(b"".join(rows.column("signature").to_pylist()), np.uint8).reshape(len(rows), -1)
+            links = []
+            for first, last in zip(bounds[:-1], bounds[1:]):
+                at = np.arange(first, last)
+                right, likely = at[~asks[at]], {}
+                for one in at[asks[at]]:
                     other = right[component[right] != component[one]]
-                    small, large = np.minimum(n[other], n[one]), np.maximum(n[other], n[one])
-                    other = other[small * 100 >= large * percent]
                     equal = signature[other] == signature[one]
-                    missed = equal.shape[1] - equal.sum(axis=1)
-                    fresh = (missed > misses[one]) | ((missed == misses[one]) & (number[other] > after[one]))
-                    chosen = (missed <= equal.shape[1] - least) & fresh
-                    other, equal, missed = other[chosen], equal[chosen], missed[chosen]
+                    other, equal = other[m := equal.sum(axis=1) >= least], equal[m]
                     # A pair that shares several bands counts in the first of them.
-                    first = equal.reshape(len(other), BANDS, ROWS).all(axis=2).argmax(axis=1) == band[k]
-                    other, missed = other[first], missed[first]
-                    best = np.lexsort((number[other], missed))[:take]
-                    found.append(np.stack([np.full(len(best), one), other[best], missed[best]]))
-            u, v, missed = np.concatenate(found, axis=1) if found else np.zeros((3, 0), np.int64)
-            place = pa.StructArray.from_arrays([pa.array(missed, pa.int32()), pa.array(number[v])], ["misses", "number"])
-            yield pa.RecordBatch.from_arrays([ids.take(pa.array(u)), ids.take(pa.array(v)), place], ["u", "v", "place"])
+                    other = other[equal.reshape(len(other), BANDS, ROWS).all(axis=2).argmax(axis=1) == band[first]]
+                    if len(other):
+                        likely[one] = other
+                if not likely:
+                    continue
+                needed = np.unique(np.concatenate([*likely.values(), list(likely)]))
+                sets = dict(zip(needed, shingle_sets(texts.take(pa.array(needed)).to_pylist(), width)))
+                for one, other in likely.items():
+                    other = other[component[other] != component[one]]
+                    if not len(other):
+                        continue
+                    common = _common(sets[one], [sets[o] for o in other])
+                    union = len(sets[one]) + np.array([len(sets[o]) for o in other]) - common
+                    for found in other[100 * common >= percent * union]:
+                        if component[found] != component[one]:
+                            links.append((one, found))
+                            block = component[first:last]
+                            block[block == component[found]] = component[one]
+            u, v = np.array(links, dtype=np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(u)), ids.take(pa.array(v))], ["u", "v"])
 
     kind = members.schema["id"].dataType
-    schema = StructType([StructField("u", kind), StructField("v", kind), StructField("place", PLACE)])
-    order = Window.partitionBy("u").orderBy("place")
-    found = blocks.select("band", "rows").mapInArrow(compare, schema)
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= take).drop("rank")
-
-
-def _merged(crowd: DataFrame, sketched: DataFrame, texts: DataFrame, found: DataFrame, percent: int, width: int) -> DataFrame:
-    """The components ``found`` so far, merged by all links between them."""
-    component = F.coalesce("component", "id").alias("component")
-
-    def with_components(rows: DataFrame) -> DataFrame:
-        return rows.join(found.withColumnRenamed("node", "id"), "id", "left").select(*rows.columns, component)
-
-    start = F.struct(F.lit(-1).alias("misses"), F.lit(0).cast("long").alias("number"))
-    members = _open_bands(with_components(crowd.select("band", "slice", "id"))).withColumn("tried", start).checkpoint()
-    take = 1
-    while not members.isEmpty():
-        candidates = _likeliest(with_components(members.join(sketched, "id")), percent, take).checkpoint()
-        pairs = candidates.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
-        # The stars found so far stand for the links behind them.
-        found = components(found.toDF("u", "v").unionByName(_confirmed(pairs, texts, percent, width)))
-        further = candidates.groupBy(F.col("u").alias("id")).agg(F.count(F.lit(1)).alias("n"), F.max("place").alias("reached")).where(F.col("n") == take)
-        asking = members.where("asks").select("band", "slice", "id").join(further.drop("n"), "id").withColumn("asks", F.lit(True))
-        still = members.drop("asks", "tried").join(asking.select("band", "slice").distinct(), ["band", "slice"], "left_semi")
-        members = (
-            still.join(asking, ["band", "slice", "id"], "left")
-            .select("band", "slice", "id", F.coalesce("asks", F.lit(False)).alias("asks"), F.coalesce("reached", start).alias("tried"))
-            .checkpoint()
-        )
-        take *= 4
-    return found
+    schema = StructType([StructField("u", kind), StructField("v", kind)])
+    ordered = placed.select("block", "band", "asks", "id", "signature", "component", "text").repartition("block").sortWithinPartitions("block")
+    return ordered.mapInArrow(compare, schema)
 
 
 def near_duplicate_groups(
@@ -227,9 +217,10 @@ def near_duplicate_groups(
 
     A text of fewer words has its whole sequence as the only shingle. A null,
     empty or blank text has none and is linked with nothing. Rows with equal ids and
-    texts share a component and are kept together; if the texts differ, each row belongs
-    to the component of its own text. A row without an id has no component and is kept.
-    An empty table gives an empty result.
+    texts share a component and are kept together. If the texts differ, a row belongs to
+    the component of its own text or of another one with its id, so give such rows ids
+    of their own. A row without an id has no component and is kept. An empty table gives
+    an empty result.
     """
     checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -262,7 +253,17 @@ def near_duplicate_groups(
         .select("u", "v")
     )
     links = _confirmed(likely, texts, percent, width).checkpoint()
-    found = _merged(crowd, sketched, texts, components(links), percent, width)
+    found = components(links)
+
+    members = (
+        crowd.select("band", "slice", "id")
+        .join(found.withColumnRenamed("node", "id"), "id", "left")
+        .withColumn("component", F.coalesce("component", "id"))
+        .join(sketched.select("id", "signature"), "id")
+        .join(texts, "id")
+    )
+    # The stars found so far stand for the links behind them.
+    found = components(found.toDF("u", "v").unionByName(_across_components(members, percent, width)))
 
     by_set = sets.join(found.withColumnRenamed("node", "id"), "id", "left").select(
         "key", F.coalesce("component", "id").alias("component")
