@@ -34,10 +34,10 @@ from thoraxkit.llm.hashing import mix, random_integers, range_hasher
 
 SPACE = "▁"
 WORD = re.compile(r" +[^ \n]*|[^ \n]+|\n")
-CHUNK_CHARS = 1 << 19
+CHUNK_CHARS = 3 << 17
 CHUNK_ROWS = 256
 #: Positions of words whose ways are kept for the next batches.
-KEPT_POSITIONS = 1 << 20
+KEPT_POSITIONS = 1 << 19
 
 
 #: The key of each way, its piece and the position before it, and for each position its first way.
