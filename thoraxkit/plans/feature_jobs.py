@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thoraxkit.functions import columns as C
+from thoraxkit.operators import entries as E
 from thoraxkit.operators import features as FE
+from thoraxkit.operators import images as I
+from thoraxkit.operators import sampling as SA
 from thoraxkit.operators import splits as S
 from thoraxkit.operators.keys import latest_per_key
 from thoraxkit.plans.store_jobs import _holdout_of_ingest, entries_table
-from thoraxkit.session import job_dir
-from thoraxkit.sources import files
+from thoraxkit.session import job_dir, materialize
+from thoraxkit.sources import files, store
 from thoraxkit.sources.tables import table
 
 
@@ -96,9 +100,7 @@ def preprocess_dataset(spark: SparkSession, base: str) -> DataFrame:
     split = S.holdout_split(ent.select("image_index"))
     enc, scaler, cats = encode_splits(ent, split)
     folder = job_dir(spark, "preprocess")
-    # One row per fitted column: age carries mean and deviation, gender its categories.
-    stats = scaler.select("column", "mean", "std").unionByName(cats.select("column", "categories"), allowMissingColumns=True)
-    stats.write.mode("overwrite").parquet(f"{folder}/stats")
+    _fitted_statistics(scaler, cats).write.mode("overwrite").parquet(f"{folder}/stats")
     out = enc.select("image_index", "split", "age_z", "gender_vec", "label_vec")
     return files.write_parquet(out, f"{folder}/features", "split")
 
@@ -108,3 +110,44 @@ def embedding_drift(spark: SparkSession, base: str) -> DataFrame:
     from thoraxkit.operators import drift
 
     return drift.embedding_drift(table(spark, base, "image_embeddings"))
+
+
+def _fitted_statistics(scaler: DataFrame, categories: DataFrame) -> DataFrame:
+    """One row per fitted column: age has mean and deviation, gender its categories."""
+    return scaler.select("column", "mean", "std").unionByName(categories.select("column", "categories"), allowMissingColumns=True)
+
+
+def build_training_images(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Model-ready train and test images with labels and demographics, in one run.
+
+    Listed images are decoded once. Those that can be used are split, and variants of rare
+    and some other train images are added. All are then resized and equalized in one pass
+    over the pixels. Under ``output``, by default a new folder in the shared one, are
+    the ``images`` by split, the fitted ``statistics`` and the ``rejects`` with their reasons.
+    """
+    folder = output or job_dir(spark, "training_images")
+    listed = store.manifest_entries(table(spark, base, "manifest_objects")).withColumnRenamed("md5", "object_md5")
+    stored = table(spark, base, "image_objects").select("object_md5", "content").join(listed.select("object_md5"), "object_md5", "left_semi")
+    decoded = I.read_images(stored).persist()
+    gray = materialize(I.to_grayscale(decoded))
+    status = F.when(F.col("ok").isNull(), "missing").when(~F.col("ok"), "undecodable").when(F.col("bit_depth") != 8, "not 8 bits deep")
+    known = listed.join(decoded.select("object_md5", "ok", "bit_depth"), "object_md5", "left").withColumn("reason", status)
+    known.where(F.col("reason").isNotNull()).select("relpath", "object_md5", "reason").write.mode("overwrite").parquet(f"{folder}/rejects")
+    decoded.unpersist()
+
+    studies = E.latest_studies(table(spark, base, "study_entries"), ["finding_labels", "patient_gender", "patient_age", "patient_id"])
+    labelled = studies.where(F.col("finding_labels").isNotNull())
+    entries = E.entries_from_lines(labelled).drop("label_vec", "labels").join(
+        E.with_vocab_labels(labelled).select("image_index", "labels", C.multi_hot("labels").alias("label_vec")), "image_index"
+    )
+    usable = listed.join(gray.select("object_md5"), "object_md5", "left_semi").groupBy(F.col("relpath").alias("image_index")).agg(F.min("object_md5").alias("object_md5"))
+    rows = materialize(entries.join(usable, "image_index").select("image_index", "line_id", "labels", "label_vec", "age", "gender", "object_md5"))
+    encoded, scaler, categories = encode_splits(rows, S.holdout_split(rows.select("image_index")))
+    _fitted_statistics(scaler, categories).write.mode("overwrite").parquet(f"{folder}/statistics")
+    encoded = materialize(encoded)
+    picked = SA.select_for_augmentation(encoded.where(F.col("split") == "train")).withColumn("augment", F.lit(True))
+    chosen = encoded.join(picked, "image_index", "left").select(
+        "image_index", "split", "label_vec", "age_z", "gender_vec", "object_md5", F.coalesce("augment", F.lit(False)).alias("augment")
+    )
+    images = I.model_ready(chosen.join(gray, "object_md5").drop("object_md5"))
+    return files.write_parquet(images.select("image_index", "split", "pixels", "label_vec", "age_z", "gender_vec"), f"{folder}/images", "split")

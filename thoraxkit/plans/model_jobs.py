@@ -6,18 +6,20 @@ from datetime import datetime, timezone
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from thoraxkit.functions import columns as C
 from thoraxkit.operators import entries as E
 from thoraxkit.operators import features as FE
 from thoraxkit.operators import splits as S
 from thoraxkit.operators import training as TR
-from thoraxkit.operators.keys import merge_by_priority_column
+from thoraxkit.operators.keys import latest_per_key, merge_by_priority_column
+from thoraxkit.operators.ranking import with_position
 from thoraxkit.plans.feature_jobs import latest_embeddings
 from thoraxkit.plans.store_jobs import entries_table
-from thoraxkit.session import job_dir
+from thoraxkit.session import job_dir, materialize
 from thoraxkit.sources.tables import table
 
 TRAIN_EPOCHS = 20
@@ -206,6 +208,92 @@ def retrain_model(spark: SparkSession, base: str, output: str | None = None) ->
     return TR.load_models(spark, root)
 
 
+def monthly_images(embeddings: DataFrame, studies: DataFrame, seed: int = 23) -> tuple[DataFrame, DataFrame]:
+    """Labelled images by the month in which they were new, and the embeddings of each month.
+
+    ``embeddings`` has ``image_index``, ``embedding`` and ``extracted_at``, ``studies`` one row
+    per image. In each month floor(0.8 n) of n new images, chosen at random, are for training
+    and the others for validation.
+    """
+    month = F.date_format("extracted_at", "yyyy-MM").alias("month")
+    usable = embeddings.where(F.col("embedding").isNotNull()).join(studies.select("image_index"), "image_index", "left_semi")
+    extracted = materialize(latest_per_key(usable.select("image_index", month, "embedding", "extracted_at"), ["image_index", "month"], "extracted_at"))
+    images = extracted.groupBy("image_index").agg(F.min("month").alias("month"))
+    sizes = images.groupBy("month").agg(F.count(F.lit(1)).alias("n"))
+    # One row per month.
+    before = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    months = sizes.select("month", "n", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"), F.row_number().over(Window.orderBy("month")).alias("number"))
+    drawn = S.hashed_order(images.join(F.broadcast(months), "month"), "image_index", seed)
+    placed = with_position(drawn, [F.col("number") + F.col("_h") / float(1 << 60), "_h", "image_index"])
+    train = F.col("_pos") - F.col("before") <= F.expr("n * 4 div 5")
+    sides = placed.select("image_index", "month", F.when(train, "train").otherwise("val").alias("split"))
+    return studies.join(sides, "image_index"), extracted
+
+
+def _matching_cells(data: DataFrame, w, b) -> float | None:
+    """Percentage of label cells of the validation rows that a model predicts right at p >= 0.5."""
+    scored = TR.score(data.where(F.col("split") == "val"), w, b, threshold=0.5)
+    right = F.size(F.filter(F.arrays_zip(F.col("pred").alias("p"), F.col("label_vec").alias("y")), lambda c: c["p"] == c["y"]))
+    return scored.agg(100.0 * F.avg(right / F.size("label_vec"))).first()[0]
+
+
+ROUNDS = (
+    "month string, new_images long, train_rows long, val_rows long, accuracy_before double, accuracy_after double, "
+    "promoted boolean, version string"
+)
+
+
+def monthly_retraining(spark: SparkSession, base: str, output: str | None = None, epochs: int = 10) -> DataFrame:
+    """Retrain after each month with new images, and promote a model only if it validates better.
+
+    Each round trains the last promoted model further on all training images so far. Its scaler
+    and categories stay those of the first round, so that the weights keep their meaning.
+    All models, their epochs and the rounds are added to those under ``output``, by default
+    a new folder in the shared one, and months that it has a round for aren't repeated.
+    Returns all rounds.
+    """
+    root = output or job_dir(spark, "monthly_models")
+    spark.createDataFrame([], ROUNDS).write.mode("append").parquet(f"{root}/rounds")
+    latest = E.latest_studies(table(spark, base, "study_entries"), ["finding_labels", "patient_gender", "patient_age", "patient_id"])
+    labelled = latest.where(F.col("finding_labels").isNotNull()).select(
+        "image_index", C.multi_hot(C.parse_label_names("finding_labels")).alias("label_vec"), C.strip_ws("patient_gender").alias("gender"), C.int_or_null("patient_age").alias("age")
+    )
+    images, extracted = monthly_images(table(spark, base, "image_embeddings"), labelled)
+    images = materialize(images)
+    counts = images.groupBy("month").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("split") == "train").alias("train")).orderBy("month").collect()
+
+    def read() -> DataFrame:
+        return spark.read.schema(ROUNDS).parquet(f"{root}/rounds")
+
+    done = {r.month for r in read().select("month").collect()}
+    for at, row in enumerate(counts):
+        if row.month in done:
+            continue
+        known = F.col("month") <= row.month
+        current = latest_per_key(extracted.where(known).select("image_index", "month", "embedding"), "image_index", "month").drop("month")
+        rows = images.where(known).join(current, "image_index").persist()
+        best = read().where("promoted").agg(F.max_by("version", "month")).first()[0]
+        if best is None:
+            start, fitted = None, fit_preprocessors(rows)
+        else:
+            *start, mean, std, categories = TR.model_arrays(TR.load_models(spark, f"{root}/registry"), best)
+            fitted = Preprocessors(mean, std, categories)
+        data, width = training_input(rows, fitted)
+        rows.unpersist()
+        state = TR.train_trials(data, [TR.Trial(at, epochs, TRAIN_BATCH, TRAIN_LEARNING_RATE)], width, init=start)[0]
+        before = _matching_cells(data, *start) if start else None
+        after = _matching_cells(data, state.w, state.b)
+        data.unpersist()
+        promoted = start is None or (after is not None and after > before)
+        version = TR.save_model(spark, f"{root}/registry", state.w, state.b, *fitted, version=f"{TR.model_version()}_{row.month}", state=state)
+        _append_history(spark, root, f"monthly_{row.month}", [state])
+        so_far = counts[: at + 1]
+        train_rows = sum(r.train for r in so_far)
+        line = (row.month, row.n, train_rows, sum(r.n for r in so_far) - train_rows, before, after, promoted, version)
+        spark.createDataFrame([line], ROUNDS).write.mode("append").parquet(f"{root}/rounds")
+    return read().drop("version")
+
+
 def best_trial(spark: SparkSession, base: str) -> DataFrame:
     """Per tuning run, the trial with the best validation accuracy over its epochs."""
     logs = table(spark, base, "tuning_trials").dropDuplicates(["run_id", "trial_id", "epoch", "metric"])
