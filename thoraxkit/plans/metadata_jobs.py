@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from thoraxkit.functions import columns as C
 from thoraxkit.operators import entries as E
 from thoraxkit.operators import labels as L
+from thoraxkit.operators import profile_history as PH
 from thoraxkit.operators import profiling as PR
 from thoraxkit.operators import splits as S
 from thoraxkit.operators import validation as VA
@@ -237,6 +238,17 @@ def profile(spark: SparkSession, base: str) -> DataFrame:
     return PR.profile(split)
 
 
+def profile_history(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """How the profile of the metadata developed with each file.
+
+    Profiles of files are stored under ``output``, by default a new folder in the shared
+    one, and only files that it lacks are read.
+    """
+    lines = _se(spark, base).withColumn("patient_age", C.int_or_null("patient_age"))
+    columns = [c for c in lines.columns if c not in ("line_id", "source_file", "loaded_at")]
+    return PH.running_profile(PH.add_files(lines, columns, (output or job_dir(spark, "profile_history")) + "/files"))
+
+
 def upsert_metadata(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Load metadata files one at a time into the keyed entries table under ``output``.
 
