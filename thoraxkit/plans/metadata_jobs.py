@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from thoraxkit.functions import columns as C
+from thoraxkit.operators import cleaning as CL
 from thoraxkit.operators import entries as E
 from thoraxkit.operators import labels as L
 from thoraxkit.operators import profile_history as PH
@@ -67,6 +68,18 @@ def dedupe_by_key(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def clean_metadata(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """The metadata repaired into one row per image.
+
+    It is stored under ``output``/images, by default in a new folder in the shared one, and
+    the log of all repairs beside it.
+    """
+    folder = output or job_dir(spark, "clean_metadata")
+    clean, log_rows = CL.clean_metadata(_se(spark, base))
+    log_rows.write.mode("overwrite").parquet(f"{folder}/log")
+    return files.write_parquet(clean, f"{folder}/images")
+
+
 def preview(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
     """The first ``n`` de-duplicated studies in metadata order (a top-n report)."""
     first = dedupe_by_key(spark, base).orderBy("line_id").limit(n)
