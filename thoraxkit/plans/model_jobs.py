@@ -208,6 +208,41 @@ def retrain_model(spark: SparkSession, base: str, output: str | None = None) ->
     return TR.load_models(spark, root)
 
 
+def _labelled_studies(spark: SparkSession, base: str) -> DataFrame:
+    """``image_index``, ``patient_id``, ``label_vec``, ``gender`` and ``age`` of the latest line per image, if it has labels."""
+    latest = E.latest_studies(table(spark, base, "study_entries"), ["finding_labels", "patient_gender", "patient_age", "patient_id"])
+    return latest.where(F.col("finding_labels").isNotNull()).select(
+        "image_index",
+        "patient_id",
+        C.multi_hot(C.parse_label_names("finding_labels")).alias("label_vec"),
+        C.strip_ws("patient_gender").alias("gender"),
+        C.int_or_null("patient_age").alias("age"),
+    )
+
+
+def out_of_fold_scores(spark: SparkSession, base: str, folds: int = 5, epochs: int = TRAIN_EPOCHS, seed: int = 31) -> DataFrame:
+    """Every labelled image scored by a model that never saw its patient.
+
+    Patients are dealt at random into ``folds`` of equal size. The images of each are scored
+    by a model trained on all others, with age and gender statistics fitted there too. If
+    there are no others, ``probs`` is null.
+    """
+    images = materialize(latest_embeddings(spark, base).join(_labelled_studies(spark, base), "image_index"))
+    patients = S.hashed_order(images.select("patient_id").distinct(), "patient_id", seed)
+    dealt = with_position(patients, ["_h", "patient_id"]).select("patient_id", (F.col("_pos") % folds).cast("int").alias("fold"))
+    rows = materialize(images.join(dealt, "patient_id"))
+    scored = spark.createDataFrame([], "image_index string, probs array<double>")
+    for fold in range(folds):
+        j = rows.withColumn("split", F.when(F.col("fold") == fold, "test").otherwise("train"))
+        if len(j.select("split").distinct().take(2)) < 2:
+            continue
+        data, width = training_input(j, fit_preprocessors(j))
+        state = TR.train_trials(data, [TR.Trial(fold, epochs, TRAIN_BATCH, TRAIN_LEARNING_RATE)], width)[0]
+        scored = scored.unionByName(TR.score(data.where(F.col("split") == "test"), state.w, state.b).select("image_index", "probs"))
+        data.unpersist()
+    return rows.select("image_index", "patient_id", "fold").join(scored, "image_index", "left")
+
+
 def monthly_images(embeddings: DataFrame, studies: DataFrame, seed: int = 23) -> tuple[DataFrame, DataFrame]:
     """Labelled images by the month in which they were new, and the embeddings of each month.
 
@@ -254,11 +289,7 @@ def monthly_retraining(spark: SparkSession, base: str, output: str | None = None
     """
     root = output or job_dir(spark, "monthly_models")
     spark.createDataFrame([], ROUNDS).write.mode("append").parquet(f"{root}/rounds")
-    latest = E.latest_studies(table(spark, base, "study_entries"), ["finding_labels", "patient_gender", "patient_age", "patient_id"])
-    labelled = latest.where(F.col("finding_labels").isNotNull()).select(
-        "image_index", C.multi_hot(C.parse_label_names("finding_labels")).alias("label_vec"), C.strip_ws("patient_gender").alias("gender"), C.int_or_null("patient_age").alias("age")
-    )
-    images, extracted = monthly_images(table(spark, base, "image_embeddings"), labelled)
+    images, extracted = monthly_images(table(spark, base, "image_embeddings"), _labelled_studies(spark, base).drop("patient_id"))
     images = materialize(images)
     counts = images.groupBy("month").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("split") == "train").alias("train")).orderBy("month").collect()
 
