@@ -140,70 +140,88 @@ def _common(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
     return np.add.reduceat((one[place] == every).astype(np.int64), starts)
 
 
-def _across_components(members: DataFrame, percent: int, width: int) -> DataFrame:
+def _likely_in_blocks(rows: pa.Table, percent: int) -> Iterator[tuple[int, int, dict[int, np.ndarray]]]:
+    """Begin and end of each block of ``rows``, and for asking rows those that may be similar enough."""
+    least = _least_matches(percent)
+    bounds = np.flatnonzero(np.diff(rows.column("block").to_numpy())) + 1
+    band, asks = (rows.column(c).to_numpy() for c in ("band", "asks"))
+    component = rows.column("component").combine_chunks().dictionary_encode().indices.to_numpy()
+    signature = np.frombuffer(b"".join(rows.column("signature").to_pylist()), np.uint8).reshape(len(rows), -1)
+    for first, last in zip([0, *bounds], [*bounds, len(rows)]):
+        at = np.arange(first, last)
+        right, likely = at[~asks[at]], {}
+        for one in at[asks[at]]:
+            other = right[component[right] != component[one]]
+            equal = signature[other] == signature[one]
+            other, equal = other[m := equal.sum(axis=1) >= least], equal[m]
+            # A pair that shares several bands counts in the first of them.
+            other = other[equal.reshape(len(other), BANDS, ROWS).all(axis=2).argmax(axis=1) == band[first]]
+            if len(other):
+                likely[one] = other
+        if likely:
+            yield first, last, likely
+
+
+def _across_components(members: DataFrame, sketched: DataFrame, texts: DataFrame, percent: int, width: int) -> DataFrame:
     """Links (u, v) that join the components of each band as far as its members are similar.
 
-    ``members`` has band, slice, id, signature, component and text.
+    ``members`` has band, slice, id, bytes of the text and component. Texts come only to
+    those rows of a block for which signatures leave a candidate.
     """
-    sizes = members.groupBy("band", "slice", "component").agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("text")).alias("bytes"))
-    blocks = F.ceil(F.greatest(F.sum("n") / BLOCK, F.sum("bytes") / BLOCK_BYTES))
+    sizes = members.groupBy("band", "slice", "component").agg(F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("bytes"))
     bands = (
         sizes.groupBy("band", "slice")
-        .agg(blocks.alias("m"), F.max_by("component", F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("parts"))
+        .agg(
+            F.ceil(F.greatest(F.sum("n") / BLOCK, F.sum("bytes") / BLOCK_BYTES)).alias("m"),
+            F.max_by("component", F.struct("n", "component")).alias("main"),
+            F.count(F.lit(1)).alias("parts"),
+        )
         .where(F.col("parts") > 1)
         .drop("parts")
     )
-    rows = members.join(bands, ["band", "slice"]).withColumn("own", F.pmod(F.xxhash64("id"), "m"))
+    rows = members.drop("bytes").join(bands, ["band", "slice"]).withColumn("own", F.pmod(F.xxhash64("id"), "m"))
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("m") - 1))
-    fields = ["band", "slice", "id", "signature", "component", "text"]
+    fields = ["band", "slice", "id", "component"]
     # A member stands in one row of blocks and those outside the largest component in one column.
     as_member = rows.select(*fields, F.lit(False).alias("asks"), F.col("own").alias("i"), every.alias("j"))
     as_outsider = rows.where(F.col("component") != F.col("main")).select(*fields, F.lit(True).alias("asks"), every.alias("i"), F.col("own").alias("j"))
-    placed = as_member.unionByName(as_outsider).withColumn("block", F.xxhash64("band", "slice", "i", "j"))
-    least = _least_matches(percent)
+    placed = as_member.unionByName(as_outsider).select(F.xxhash64("band", "slice", "i", "j").alias("block"), "band", "asks", "id", "component")
+
+    def in_blocks(rows: DataFrame) -> DataFrame:
+        return rows.repartition("block").sortWithinPartitions("block")
+
+    def involved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_blocks(batches):
+            found = [np.concatenate([*likely.values(), list(likely)]) for _, _, likely in _likely_in_blocks(rows, percent)]
+            if found:
+                yield from rows.take(pa.array(np.unique(np.concatenate(found)))).combine_chunks().to_batches()
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_blocks(batches):
-            bounds = np.flatnonzero(np.diff(rows.column("block").to_numpy(), prepend=0, append=0))
-            bounds = np.unique([0, *bounds, len(rows)])
-            band, asks = (rows.column(c).to_numpy() for c in ("band", "asks"))
             ids, texts = (rows.column(c).combine_chunks() for c in ("id", "text"))
             component = rows.column("component").combine_chunks().dictionary_encode().indices.to_numpy().copy()
-            signature = np.frombuffer(b"".join(rows.column("signature").to_pylist()), np.uint8).reshape(len(rows), -1)
             links = []
-            for first, last in zip(bounds[:-1], bounds[1:]):
-                at = np.arange(first, last)
-                right, likely = at[~asks[at]], {}
-                for one in at[asks[at]]:
-                    other = right[component[right] != component[one]]
-                    equal = signature[other] == signature[one]
-                    other, equal = other[m := equal.sum(axis=1) >= least], equal[m]
-                    # A pair that shares several bands counts in the first of them.
-                    other = other[equal.reshape(len(other), BANDS, ROWS).all(axis=2).argmax(axis=1) == band[first]]
-                    if len(other):
-                        likely[one] = other
-                if not likely:
-                    continue
-                needed = np.unique(np.concatenate([*likely.values(), list(likely)]))
-                sets = dict(zip(needed, shingle_sets(texts.take(pa.array(needed)).to_pylist(), width)))
+            for first, last, likely in _likely_in_blocks(rows, percent):
+                block = component[first:last]
+                sets = list(shingle_sets(texts.slice(first, last - first).to_pylist(), width))
                 for one, other in likely.items():
                     other = other[component[other] != component[one]]
                     if not len(other):
                         continue
-                    common = _common(sets[one], [sets[o] for o in other])
-                    union = len(sets[one]) + np.array([len(sets[o]) for o in other]) - common
+                    mine, others = sets[one - first], [sets[o - first] for o in other]
+                    common = _common(mine, others)
+                    union = len(mine) + np.array([len(o) for o in others]) - common
                     for found in other[100 * common >= percent * union]:
                         if component[found] != component[one]:
                             links.append((one, found))
-                            block = component[first:last]
                             block[block == component[found]] = component[one]
             u, v = np.array(links, dtype=np.int64).reshape(-1, 2).T
             yield pa.RecordBatch.from_arrays([ids.take(pa.array(u)), ids.take(pa.array(v))], ["u", "v"])
 
     kind = members.schema["id"].dataType
-    schema = StructType([StructField("u", kind), StructField("v", kind)])
-    ordered = placed.select("block", "band", "asks", "id", "signature", "component", "text").repartition("block").sortWithinPartitions("block")
-    return ordered.mapInArrow(compare, schema)
+    signed = in_blocks(placed.join(sketched.select("id", "signature"), "id").select(*placed.columns, "signature"))
+    chosen = signed.mapInArrow(involved, signed.schema)
+    return in_blocks(chosen.join(texts, "id").select(*signed.columns, "text")).mapInArrow(confirmed, StructType([StructField("u", kind), StructField("v", kind)]))
 
 
 def near_duplicate_groups(
@@ -258,12 +276,12 @@ def near_duplicate_groups(
     members = (
         crowd.select("band", "slice", "id")
         .join(found.withColumnRenamed("node", "id"), "id", "left")
-        .withColumn("component", F.coalesce("component", "id"))
-        .join(sketched.select("id", "signature"), "id")
-        .join(texts, "id")
+        .join(texts.select("id", F.octet_length("text").alias("bytes")), "id")
+        .select("band", "slice", "id", "bytes", F.coalesce("component", "id").alias("component"))
     )
+    more = _across_components(members, sketched, texts, percent, width)
     # The stars found so far stand for the links behind them.
-    found = components(found.toDF("u", "v").unionByName(_across_components(members, percent, width)))
+    found = components(found.toDF("u", "v").unionByName(more))
 
     by_set = sets.join(found.withColumnRenamed("node", "id"), "id", "left").select(
         "key", F.coalesce("component", "id").alias("component")
