@@ -8,6 +8,7 @@ import json
 from pyspark.sql import functions as F
 
 from thoraxkit.operators import entries, upsert
+from thoraxkit.plans import metadata_jobs
 from thoraxkit.sources import files
 
 LINES = "line_id long, image_index string, finding_labels string, patient_id long, follow_up long, patient_age string, patient_gender string, view_position string"
@@ -54,3 +55,19 @@ def test_ingest_joins_labels_and_bytes(spark):
     rows, rejects = entries.ingest(pointers, manifests, objects, studies)
     assert [(r.image_index, r.object_md5, r.labels, bytes(r.content)) for r in rows.collect()] == [("good.png", md5["good"], ["Edema", "Mass"], b"bytes")]
     assert sorted((r.relpath, r.status) for r in rejects.collect()) == [("empty.png", "empty"), ("gone.png", "missing")]
+
+
+def test_many_metadata_files_are_loaded_at_once(spark, tmp_path, monkeypatch):
+    """Line 3 is in two files."""
+    base, root = str(tmp_path / "tables"), str(tmp_path / "out")
+    rows = [(i, f"{i % 4}.png", f"label {i}") for i in range(12)]
+    lines = _lines(spark, rows).withColumn("source_file", F.format_string("%02d.csv", "line_id"))
+    again = _lines(spark, [(3, "3.png", "later")]).withColumn("source_file", F.lit("99.csv"))
+    again.unionByName(lines).write.parquet(f"{base}/study_entries.parquet")
+    loads = []
+    monkeypatch.setattr(metadata_jobs, "upsert_lines", lambda *a: loads.append(upsert.upsert_lines(*a)))
+    for _ in range(2):
+        table = metadata_jobs.upsert_metadata(spark, base, root).collect()
+        assert sorted((r.image_index, r.finding_labels, r.versions) for r in table) == [(f"{i}.png", f"label {i + 8}", 3) for i in range(4)]
+    assert len(loads) == 2
+    assert {r.finding_labels for r in spark.read.parquet(f"{root}/lines").where("line_id = 3").collect()} == {"label 3"}
