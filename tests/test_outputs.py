@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from thoraxkit.operators import entries, upsert
@@ -71,3 +72,13 @@ def test_many_metadata_files_are_loaded_at_once(spark, tmp_path, monkeypatch):
         assert sorted((r.image_index, r.finding_labels, r.versions) for r in table) == [(f"{i}.png", f"label {i + 8}", 3) for i in range(4)]
     assert len(loads) == 2
     assert {r.finding_labels for r in spark.read.parquet(f"{root}/lines").where("line_id = 3").collect()} == {"label 3"}
+
+
+def test_wide_rows_are_written_by_split_in_small_groups(spark, tmp_path):
+    path = str(tmp_path / "wide")
+    for n in (900, 600):
+        rows = spark.range(n).select("id", F.when(F.col("id") % 3 == 0, "test").otherwise("train").alias("split"))
+        wide = files.write_grown_splits(rows, lambda part: part.withColumn("pixels", F.sequence(F.col("id"), F.col("id") + 50_000)), path)
+        assert {(r.split, r.n) for r in wide.groupBy("split").agg(F.count("pixels").alias("n")).collect()} == {("test", n // 3), ("train", n * 2 // 3)}
+    groups = [pq.ParquetFile(f).metadata for f in (tmp_path / "wide").glob("split=*/*.parquet")]
+    assert max(g.row_group(i).num_rows for g in groups for i in range(g.num_row_groups)) <= 100
