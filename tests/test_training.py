@@ -56,6 +56,19 @@ def test_batch_size_matters_and_partitioning_does_not(spark):
     assert np.allclose(again.w, small.w, atol=1e-12) and again.history == small.history
 
 
+def test_epochs_read_packed_rows(spark):
+    rows = TR.prepare(_rows(spark))
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    TR.train_trials(rows.mapInPandas(counted, rows.schema), [TR.Trial(0, 4, 16, 0.01)], 4)
+    assert read.value == 300
+
+
 def test_shards_are_averaged_by_their_rows(spark, monkeypatch):
     monkeypatch.setattr(TR, "SHARD_ROWS", 50)
     data = TR.prepare(_rows(spark))
