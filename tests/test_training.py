@@ -77,6 +77,15 @@ def test_shards_are_averaged_by_their_rows(spark, monkeypatch):
     assert state.history[-1][2] > 80
 
 
+def test_tasks_share_the_shards_evenly(spark, monkeypatch):
+    monkeypatch.setattr(TR, "SHARD_ROWS", 10)
+    monkeypatch.setattr(TR, "TASK_SHARDS", 4)
+    data = TR.prepare(_rows(spark))
+    shards = data.groupBy(F.spark_partition_id()).agg(F.countDistinct("_shard").alias("n")).collect()
+    # Thirty shards on four cores, at most four in a task.
+    assert sorted(r["n"] for r in shards) == [3, 3, 4, 4, 4, 4, 4, 4]
+
+
 def test_missing_age(spark):
     """In training a missing age counts as the mean; in scoring it leaves no scores."""
     rows = [("a", [1.0, 2.0, 3.0], 40, "M", [0] * 15, "train"), ("b", [1.0, 2.0, 3.0], None, "F", [1] * 15, "test")]
@@ -157,6 +166,12 @@ def test_linear_logits_match_numpy(spark):
     assert out[1]["logits"] is None
 
 
+def test_features_that_do_not_fit_give_no_logits(spark):
+    df = spark.createDataFrame([(1, [1.0, 2.0]), (2, [1.0, None]), (3, [1.0]), (4, None)], "id int, features array<double>")
+    got = dict(TR.score(df, np.ones((15, 2)), np.zeros(15)).select("id", "logits").collect())
+    assert got == {1: [3.0] * 15, 2: None, 3: [None] * 15, 4: None}
+
+
 def test_retraining_continues_what_training_left(spark, tiny, tmp_path):
     """Both jobs share one output folder: models and epochs add up."""
     output = str(tmp_path / "output")
