@@ -88,7 +88,8 @@ def encode_splits(entries: DataFrame, split: DataFrame) -> tuple[DataFrame, Data
 
 
 def encoded_splits(spark: SparkSession, base: str) -> DataFrame:
-    ent = entries_table(spark, base)
+    # The split, both fits and the encoding each read the entries.
+    ent = materialize(entries_table(spark, base).select("image_index", "label_vec", "age", "gender"))
     split = S.holdout_split(ent.select("image_index"))
     enc, _, _ = encode_splits(ent, split)
     return enc.select("image_index", "split", "age_z", "gender_vec", "label_vec")

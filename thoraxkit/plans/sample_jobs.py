@@ -11,7 +11,7 @@ from thoraxkit.operators import features as FE
 from thoraxkit.operators import sampling as SA
 from thoraxkit.operators import splits as S
 from thoraxkit.operators.keys import union_ids as _union
-from thoraxkit.session import job_dir
+from thoraxkit.session import job_dir, materialize
 from thoraxkit.sources import files, store
 from thoraxkit.sources.tables import table
 
@@ -65,7 +65,8 @@ def _train_with_labels(spark: SparkSession, base: str) -> DataFrame:
 
 def select_for_augmentation(spark: SparkSession, base: str) -> DataFrame:
     """Training images chosen for augmentation: rare-class pairs plus a random share."""
-    return SA.select_for_augmentation(_train_with_labels(spark, base))
+    # The selection counts, ranks and draws from the train rows in several passes.
+    return SA.select_for_augmentation(materialize(_train_with_labels(spark, base)))
 
 
 def union_ids(spark: SparkSession, base: str) -> DataFrame:
