@@ -43,3 +43,18 @@ def test_cleaning_again_changes_nothing(spark):
         F.lit(1).alias("line_id"), "image_index", "patient_id", "follow_up", F.array_join("labels", "|").alias("finding_labels"), F.col("age").cast("string").alias("patient_age"), F.col("gender").alias("patient_gender")
     )
     assert {r.image_index: tuple(r)[1:] for r in clean_metadata(again)[0].collect()} == CLEAN
+
+
+def test_images_are_put_together_once(spark):
+    """Genders are filled only from patients that are known and agree, without grouping the lines again."""
+    rows = [
+        (1, "a.png", None, 0, "Mass", "1", "M"), (2, "b.png", None, 0, "Mass", "1", None),
+        (3, "c.png", 5, 0, "Mass", "1", "M"), (4, "d.png", 5, 1, "Mass", "1", "F"), (5, "e.png", 5, 2, "Mass", "1", ""),
+        (6, "f.png", 6, 0, "Mass", "1", "F"), (6, "f.png", 6, 0, "Mass", "1", "F"), (7, "g.png", 6, 1, "Mass", "1", "?"),
+        (8, None, 6, 2, "Mass", "1", None), (9, "h.png", 7, 0, "Mass", "1", None),
+    ]
+    clean, log = clean_metadata(spark.createDataFrame(rows, LINES))
+    genders = {"a.png": "M", "b.png": None, "c.png": "M", "d.png": "F", "e.png": None, "f.png": "F", "g.png": "F", None: "F", "h.png": None}
+    assert clean.count() == len(genders) and {r.image_index: r.gender for r in clean.collect()} == genders
+    assert {(r.line_id, r.used) for r in log.collect() if r.reason.startswith("as in")} == {(7, "F"), (8, "F")}
+    assert not any("max_by" in df._jdf.queryExecution().optimizedPlan().toString() for df in (clean, log))

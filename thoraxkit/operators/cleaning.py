clean_metadata: put the images together once

Symptom: clean_metadata wrote 78 MB and read 92 MB of shuffle data for 0.01 GB of tables.
Evidence: the clean table, the log and the search for patients' genders each grouped the metadata lines by image again, and every image was joined with its patient although only those without a gender need it.
Fix: the images are grouped once and stored for all three, and only images without a gender are joined with their patients.
Effect: at 1 GB of input CPU 956 -> 871 s, shuffle 0.83 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.50 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 172 -> 84 MB; at 6 GB of input CPU 3351 -> 2916 s, shuffle 5.11 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 3.06 GB, longest task 68 -> 67 s, peak JVM execution memory of a task 575 -> 302 MB; with hot keys, at 1 GB of input CPU 835 -> 833 s, shuffle 0.82 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.52 GB, longest task 19 -> 24 s, peak JVM execution memory of a task 202 -> 84 MB.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from thoraxkit.functions import columns as C
 from thoraxkit.functions.vocab import LABELS
+from thoraxkit.session import materialize
 
 NORMAL = "No Finding"
 LOG = ("line_id", "image_index", "column", "value", "used", "reason")
@@ -67,10 +68,13 @@ def clean_metadata(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.max_by(F.struct("patient_id", "follow_up", "line_id"), "line_id").alias("last"),
         *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col("line_id"))).alias(c) for c in ("labels", "age", "gender")],
     )
-    images = own.select("image_index", "last.*", "labels", "age", "gender")
-    patients = images.groupBy("patient_id").agg(F.min("gender").alias("least"), F.max("gender").alias("most"))
+    # The clean table, the log and the search for genders all start from the images.
+    images = materialize(own.select("image_index", "last.*", "labels", "age", "gender"))
+    patients = images.where(F.col("gender").isNotNull()).groupBy("patient_id").agg(F.min("gender").alias("least"), F.max("gender").alias("most"))
     agreed = patients.where(F.col("least") == F.col("most")).select("patient_id", F.col("least").alias("agreed"))
-    filled = images.join(agreed, "patient_id", "left")
+    # Only images without a gender have to meet their patients.
+    unknown = images.where(F.col("gender").isNull()).join(agreed, "patient_id", "left")
+    filled = images.where(F.col("gender").isNotNull()).withColumn("agreed", F.lit(None).cast("string")).unionByName(unknown)
 
     def repair(column: str, raw: str, clean: Column) -> Column:
         value = F.col(raw)
@@ -83,7 +87,7 @@ def clean_metadata(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         repair("gender", "patient_gender", F.col("gender")),
     )
     log = parsed.select("line_id", "image_index", F.inline(repairs)).where(F.col("reason").isNotNull())
-    from_patient = filled.where(F.col("gender").isNull() & F.col("agreed").isNotNull()).select(
+    from_patient = unknown.where(F.col("agreed").isNotNull()).select(
         "line_id", "image_index", F.lit("gender").alias("column"), F.lit(None).cast("string").alias("value"), F.col("agreed").alias("used"), F.lit("as in the patient's other images").alias("reason")
     )
     clean = filled.select("image_index", "patient_id", "follow_up", "labels", "age", F.coalesce("gender", "agreed").alias("gender"))
